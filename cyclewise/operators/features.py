@@ -47,6 +47,11 @@ def truth_rul(last_cycle: Column, cycle: Column, has_truth: Column, true_rul: Co
     ).cast("int")
 
 
+def truth_by_unit(truth: DataFrame) -> DataFrame:
+    """Per-engine truth columns: ``has_truth`` and ``true_rul`` (0 without)."""
+    return truth.select(UNIT, F.col("true_rul").alias("_true_rul"), F.lit(True).alias("_has_truth"))
+
+
 def with_truth(current: DataFrame, truth: DataFrame, extra_aggs=(), extra_unit=()) -> DataFrame:
     """Attach per-engine totals and the engine's truth to test readings.
 
@@ -172,7 +177,8 @@ FEATURE_LAG = max(ROLLING_WINDOWS) - 1
 
 
 def feature_rows(current: DataFrame, max_rul: int = MAX_RUL, truth: DataFrame | None = None,
-                 names=FEATURES, extra_lag: int = 0, lead_rows: int = 0) -> DataFrame:
+                 names=FEATURES, extra_lag: int = 0, lead_rows: int = 0,
+                 unit_table: DataFrame | None = None) -> DataFrame:
     """Chunked engines with the 59 inputs as ``features`` and the RUL label.
 
     The output keeps the layout columns (``cycle_index``, ``window_chunk``,
@@ -181,18 +187,22 @@ def feature_rows(current: DataFrame, max_rul: int = MAX_RUL, truth: DataFrame |
     than the features themselves need, and their features are exact as long
     as they have ``FEATURE_LAG`` rows before them in the chunk.
     """
+    if truth is not None:
+        t = truth_by_unit(truth)
+        unit_table = t if unit_table is None else unit_table.join(t, UNIT, "left")
+    indexed = L.index_cycles(current, unit_table=unit_table)
+    extra = [c for c in (unit_table.columns if unit_table is not None else []) if c != UNIT and not c.startswith("_")]
     if truth is None:
-        indexed = L.index_cycles(current)
         label = rul_label(F.col("unit_last_cycle"), F.col(CYCLE), max_rul)
-        extra = []
     else:
-        joined = with_truth(current, truth)
-        in_bucket = Window.partitionBy(UNIT, L.BUCKET).orderBy(CYCLE)
-        indexed = joined.withColumn(
-            L.INDEX, (F.col("_bucket_offset") + F.row_number().over(in_bucket) - 1).cast("long")
-        ).drop("_bucket_offset")
+        indexed = indexed.withColumns(
+            {
+                "has_truth": F.coalesce(F.col("_has_truth"), F.lit(False)),
+                "true_rul": F.coalesce(F.col("_true_rul"), F.lit(0)),
+            }
+        )
         label = truth_rul(F.col("unit_last_cycle"), F.col(CYCLE), F.col("has_truth"), F.col("true_rul"), max_rul)
-        extra = ["has_truth"]
+        extra = extra + ["has_truth"]
     chunked = L.chunk_units(indexed, lag_rows=FEATURE_LAG + extra_lag, lead_rows=lead_rows)
     base = [UNIT, CYCLE, "split", L.INDEX, L.CHUNK, L.HALO, "unit_rows", *extra]
     with_feats = chunked.select(*base, *MEASUREMENTS, *feature_columns(), label.alias("RUL"))

@@ -68,19 +68,26 @@ def bucket_profile(current: DataFrame, extra_aggs=(), extra_unit=()) -> DataFram
     )
 
 
-def with_unit_profile(current: DataFrame, extra_aggs=(), extra_unit=()) -> DataFrame:
-    """Attach per-engine totals (rows, first and last cycle) to every reading."""
+def with_unit_profile(current: DataFrame, extra_aggs=(), extra_unit=(), unit_table: DataFrame | None = None) -> DataFrame:
+    """Attach per-engine totals (rows, first and last cycle) to every reading.
+
+    ``unit_table`` (one row per engine) is joined to the small bucket profile
+    first, so per-engine values reach the readings through the
+    ``(unit_number, cycle_bucket)`` join and a long engine causes no skew.
+    """
     profile = bucket_profile(current, extra_aggs, extra_unit)
+    if unit_table is not None:
+        profile = profile.join(unit_table, UNIT, "left")
     return current.join(profile, [UNIT, BUCKET])
 
 
-def index_cycles(current: DataFrame, extra_aggs=(), extra_unit=()) -> DataFrame:
+def index_cycles(current: DataFrame, extra_aggs=(), extra_unit=(), unit_table: DataFrame | None = None) -> DataFrame:
     """Add ``cycle_index``, the 0-based position of a row within its engine.
 
     ``current`` must hold one row per (unit_number, time_cycles) and carry
     ``cycle_bucket``, as ``current_readings`` produces.
     """
-    joined = with_unit_profile(current, extra_aggs, extra_unit)
+    joined = with_unit_profile(current, extra_aggs, extra_unit, unit_table)
     in_bucket = Window.partitionBy(UNIT, BUCKET).orderBy(CYCLE)
     return joined.withColumn(
         INDEX, (F.col("_bucket_offset") + F.row_number().over(in_bucket) - 1).cast("long")
