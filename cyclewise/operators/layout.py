@@ -39,8 +39,8 @@ BUCKET_CYCLES = 65536
 CHUNK_ROWS = 65536
 
 
-def bucket_of(cycle: Column, bucket_cycles: int = BUCKET_CYCLES) -> Column:
-    return F.floor(cycle / F.lit(bucket_cycles)).cast("long")
+def bucket_of(cycle: Column, bucket_cycles: int | None = None) -> Column:
+    return F.floor(cycle / F.lit(bucket_cycles or BUCKET_CYCLES)).cast("long")
 
 
 def bucket_profile(current: DataFrame, extra_aggs=(), extra_unit=()) -> DataFrame:
@@ -95,7 +95,7 @@ def index_cycles(current: DataFrame, extra_aggs=(), extra_unit=(), unit_table: D
 
 
 def chunk_units(
-    indexed: DataFrame, lag_rows: int, lead_rows: int = 0, chunk_rows: int = CHUNK_ROWS
+    indexed: DataFrame, lag_rows: int, lead_rows: int = 0, chunk_rows: int | None = None
 ) -> DataFrame:
     """Assign rows to bounded window chunks with halo copies of neighbours.
 
@@ -103,6 +103,7 @@ def chunk_units(
     ``(unit_number, window_chunk)`` and ordered by ``cycle_index``; results
     must be kept only for rows with ``is_halo`` false.
     """
+    chunk_rows = chunk_rows or CHUNK_ROWS
     if lag_rows + lead_rows > chunk_rows:
         raise ValueError("chunk_rows must cover the halo")
     idx = F.col(INDEX)

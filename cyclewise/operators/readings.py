@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclewise.columns import CYCLE, MEASUREMENTS, READING_COLUMNS, SENSORS, UNIT
-from cyclewise.operators.layout import BUCKET, BUCKET_CYCLES, bucket_of
+from cyclewise.operators.layout import BUCKET, bucket_of
 
 
 def nan_to_null(c: str) -> Column:
@@ -27,7 +27,7 @@ def is_missing(c: str) -> Column:
     return F.col(c).isNull() | F.isnan(F.col(c))
 
 
-def current_readings(raw: DataFrame, bucket_cycles: int = BUCKET_CYCLES) -> DataFrame:
+def current_readings(raw: DataFrame, bucket_cycles: int | None = None) -> DataFrame:
     """Reduce landed readings to one current row per engine cycle.
 
     The rows are hash-partitioned once by ``(unit_number, cycle_bucket)``;
@@ -86,8 +86,7 @@ def replicate(df: DataFrame, times: Column, block: int = 1 << 20) -> DataFrame:
     blocks = blocks.withColumn(
         "_copies", F.least(F.lit(block).cast("long"), F.col("_times") - F.col("_block") * block)
     )
-    if blocks.columns:
-        blocks = blocks.repartition("_block", *[c for c in df.columns[:1]])
+    blocks = blocks.repartition("_block", df.columns[0])
     return blocks.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))).drop(
         "_times", "_block", "_copies", "_copy"
     )

@@ -1,8 +1,8 @@
-WITH cand AS (SELECT * FROM rul_predictions WHERE predicted_rul IS NOT NULL AND NOT isnan(predicted_rul)),
+WITH cand AS (SELECT * FROM rul_predictions WHERE predicted_rul IS NOT NULL AND NOT (CAST(predicted_rul AS VARCHAR) ILIKE '%nan')),
 latest AS (SELECT * EXCLUDE (rn_) FROM (SELECT *, row_number() OVER (PARTITION BY unit_number ORDER BY scored_at DESC, prediction_id DESC) AS rn_ FROM cand) WHERE rn_ = 1),
 g_in AS (SELECT *, row_number() OVER () AS rid_,
-  CASE WHEN predicted_rul IS NULL THEN NULL ELSE GREATEST(0.0, LEAST(300.0, CASE WHEN isnan(predicted_rul) THEN 0.0 ELSE predicted_rul END)) END AS r_,
-  GREATEST(0.0, LEAST(1.0, COALESCE(CASE WHEN isnan(uncertainty) THEN NULL ELSE uncertainty END, 0.2))) AS u_
+  CASE WHEN predicted_rul IS NULL THEN NULL ELSE GREATEST(0.0, LEAST(300.0, CASE WHEN (CAST(predicted_rul AS VARCHAR) ILIKE '%nan') THEN 0.0 ELSE predicted_rul END)) END AS r_,
+  GREATEST(0.0, LEAST(1.0, COALESCE(CASE WHEN (CAST(uncertainty AS VARCHAR) ILIKE '%nan') THEN NULL ELSE uncertainty END, 0.2))) AS u_
   FROM latest),
 g_deg AS (SELECT *,
   CASE WHEN r_ IS NULL THEN NULL ELSE GREATEST(0.0, LEAST(1.0, ((100.0 - r_) / 100.0))) END AS rul_low,
@@ -36,6 +36,6 @@ g_cent AS (SELECT rid_,
 g_out AS (SELECT g.*, c.risk_level, c.maintenance_action, CASE WHEN c.risk_level IS NULL THEN NULL WHEN c.risk_level < 25.0 THEN 'CRITICAL' WHEN c.risk_level < 45.0 THEN 'HIGH' WHEN c.risk_level < 70.0 THEN 'MEDIUM' ELSE 'LOW' END AS risk_label, CASE WHEN c.risk_level IS NULL THEN NULL WHEN c.risk_level < 25.0 THEN 'IMMEDIATE' WHEN c.risk_level < 45.0 THEN 'SCHEDULE_SOON' WHEN c.risk_level < 70.0 THEN 'PLAN_NEXT' ELSE 'MONITOR' END AS action_label
   FROM g_act g LEFT JOIN g_cent c USING (rid_)),
 snapshot AS (SELECT unit_number AS engine_id, prediction_id, scored_at, current_cycle, predicted_rul,
-  COALESCE(CASE WHEN isnan(uncertainty) THEN NULL ELSE uncertainty END, 0.2) AS uncertainty, model_version,
+  COALESCE(CASE WHEN (CAST(uncertainty AS VARCHAR) ILIKE '%nan') THEN NULL ELSE uncertainty END, 0.2) AS uncertainty, model_version,
   risk_level, maintenance_action, risk_label, action_label, CAST(CASE WHEN risk_label = 'LOW' THEN 20 WHEN risk_label = 'MEDIUM' THEN 50 WHEN risk_label = 'HIGH' THEN 75 WHEN risk_label = 'CRITICAL' THEN 95 END AS INTEGER) AS risk_score FROM g_out)
 SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, action_label) AS INTEGER) AS rank, action_label, count(*) AS engines FROM snapshot GROUP BY action_label

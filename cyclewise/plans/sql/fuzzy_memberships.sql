@@ -1,6 +1,6 @@
 WITH g_in AS (SELECT *, row_number() OVER () AS rid_,
-  CASE WHEN predicted_rul IS NULL THEN NULL ELSE GREATEST(0.0, LEAST(300.0, CASE WHEN isnan(predicted_rul) THEN 0.0 ELSE predicted_rul END)) END AS r_,
-  GREATEST(0.0, LEAST(1.0, COALESCE(CASE WHEN isnan(uncertainty) THEN NULL ELSE uncertainty END, 0.2))) AS u_
+  CASE WHEN predicted_rul IS NULL THEN NULL ELSE GREATEST(0.0, LEAST(300.0, CASE WHEN (CAST(predicted_rul AS VARCHAR) ILIKE '%nan') THEN 0.0 ELSE predicted_rul END)) END AS r_,
+  GREATEST(0.0, LEAST(1.0, COALESCE(CASE WHEN (CAST(uncertainty AS VARCHAR) ILIKE '%nan') THEN NULL ELSE uncertainty END, 0.2))) AS u_
   FROM rul_predictions),
 g_deg AS (SELECT *,
   CASE WHEN r_ IS NULL THEN NULL ELSE GREATEST(0.0, LEAST(1.0, ((100.0 - r_) / 100.0))) END AS rul_low,
