@@ -178,7 +178,7 @@ FEATURE_LAG = max(ROLLING_WINDOWS) - 1
 
 def feature_rows(current: DataFrame, max_rul: int = MAX_RUL, truth: DataFrame | None = None,
                  names=FEATURES, extra_lag: int = 0, lead_rows: int = 0,
-                 unit_table: DataFrame | None = None) -> DataFrame:
+                 unit_table: DataFrame | None = None, tail_rows: int | None = None) -> DataFrame:
     """Chunked engines with the 59 inputs as ``features`` and the RUL label.
 
     The output keeps the layout columns (``cycle_index``, ``window_chunk``,
@@ -186,11 +186,17 @@ def feature_rows(current: DataFrame, max_rul: int = MAX_RUL, truth: DataFrame |
     without another shuffle: halo rows reach ``extra_lag`` rows further back
     than the features themselves need, and their features are exact as long
     as they have ``FEATURE_LAG`` rows before them in the chunk.
+
+    With ``tail_rows`` only each engine's last ``tail_rows`` rows are kept
+    right after indexing; their first ``FEATURE_LAG`` rows then lack history
+    and only serve as look-back for the later ones.
     """
     if truth is not None:
         t = truth_by_unit(truth)
         unit_table = t if unit_table is None else unit_table.join(t, UNIT, "left")
     indexed = L.index_cycles(current, unit_table=unit_table)
+    if tail_rows is not None:
+        indexed = indexed.where(F.col(L.INDEX) >= F.col("unit_rows") - tail_rows)
     extra = [c for c in (unit_table.columns if unit_table is not None else []) if c != UNIT and not c.startswith("_")]
     if truth is None:
         label = rul_label(F.col("unit_last_cycle"), F.col(CYCLE), max_rul)

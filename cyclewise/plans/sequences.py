@@ -11,7 +11,7 @@ from cyclewise.columns import CYCLE, UNIT
 from cyclewise.operators import layout as L
 from cyclewise.operators import model as md
 from cyclewise.operators import sequences as sq
-from cyclewise.operators.features import MAX_RUL, feature_rows
+from cyclewise.operators.features import FEATURE_LAG, MAX_RUL, feature_rows
 from cyclewise.operators.metrics import error_summary
 from cyclewise.operators.risk import classify_risk, with_risk_score
 from cyclewise.operators.ordering import rank_desc_then_key
@@ -43,14 +43,18 @@ def trim_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return sq.trim_sequences(tables.requests(spark, folder))
 
 
-def latest_features(spark: SparkSession, folder: str, names=None) -> DataFrame:
+def latest_features(spark: SparkSession, folder: str, names=None, length: int = sq.SEQUENCE_LENGTH) -> DataFrame:
+    """Feature rows of each engine's tail: the last ``length`` rows and the
+    rows their rolling features look back on. Older history is dropped right
+    after indexing, so scoring the fleet's current state does not compute
+    features for whole histories."""
     names = names or feature_names(spark, folder)
-    rows = feature_rows(current(spark, folder), MAX_RUL, names=names)
+    rows = feature_rows(current(spark, folder), MAX_RUL, names=names, tail_rows=length + FEATURE_LAG)
     return rows.where(~F.col(L.HALO))
 
 
 def latest_window(spark: SparkSession, folder: str, length: int = sq.SEQUENCE_LENGTH) -> DataFrame:
-    return sq.latest_window(latest_features(spark, folder), length)
+    return sq.latest_window(latest_features(spark, folder, length=length), length)
 
 
 def _write_with_meta(df: DataFrame, target: str, meta: dict) -> None:
@@ -104,14 +108,17 @@ def model_store_round_trip(spark: SparkSession, folder: str, store: str | None =
 def score_sequences(spark: SparkSession, folder: str, model_version: str = DEFAULT_MODEL) -> DataFrame:
     """Predict every engine's RUL from its latest full window."""
     model = load_model(spark, folder, model_version)
-    windows = sq.latest_window(latest_features(spark, folder, model.config.get("feature_names")), model.sequence_length)
+    length = model.sequence_length
+    windows = sq.latest_window(latest_features(spark, folder, model.config.get("feature_names"), length), length)
     full = windows.where(F.col("n_steps") == model.sequence_length)
     return md.predict(full, model, "window", keep=[UNIT, "last_cycle"])
 
 
 def maintenance_priorities(spark: SparkSession, folder: str, model_version: str = DEFAULT_MODEL) -> DataFrame:
     """Which engines need maintenance first: score, grade at uncertainty 0.2, rank."""
-    scored = score_sequences(spark, folder, model_version).where(F.col("predicted_rul").isNotNull())
+    # One row per engine: cut the lineage so ranking, which reads its input
+    # more than once, does not recompute features and the network.
+    scored = score_sequences(spark, folder, model_version).where(F.col("predicted_rul").isNotNull()).checkpoint()
     graded = with_risk_score(classify_risk(scored.withColumn("uncertainty", F.lit(None).cast("double"))))
     ranked = rank_desc_then_key(graded, "risk_score", UNIT)
     return ranked.select("rank", UNIT, "last_cycle", "predicted_rul", "risk_label", "action_label", "risk_score")
