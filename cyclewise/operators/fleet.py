@@ -65,7 +65,7 @@ def action_counts(snapshot: DataFrame) -> DataFrame:
     """
     counts = snapshot.groupBy("action_label").agg(F.count(F.lit(1)).alias("engines"))
     order = Window.orderBy(F.desc("engines"), F.asc("action_label"))
-    return counts.select(F.row_number().over(order).cast("int").alias("rank"), "action_label", "engines")
+    return counts.select(F.row_number().over(order).cast("int").alias("rank"), "action_label", "engines").orderBy("rank")
 
 
 def risk_distribution(snapshot: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def risk_worklist(snapshot: DataFrame, levels=tuple(LABELS), k: int | None = Non
     ranked = rank_desc_then_key(chosen, "risk_score", "engine_id")
     if k is not None:
         ranked = ranked.where(F.col("rank") <= k)
-    return ranked.select("rank", "engine_id", "predicted_rul", "risk_label", "action_label", "risk_score")
+    return ranked.select("rank", "engine_id", "predicted_rul", "risk_label", "action_label", "risk_score").orderBy("rank")
 
 
 def unit_status(snapshot: DataFrame, engine_id: int = 1000000) -> DataFrame:

@@ -121,7 +121,7 @@ def maintenance_priorities(spark: SparkSession, folder: str, model_version: str
     scored = score_sequences(spark, folder, model_version).where(F.col("predicted_rul").isNotNull()).checkpoint()
     graded = with_risk_score(classify_risk(scored.withColumn("uncertainty", F.lit(None).cast("double"))))
     ranked = rank_desc_then_key(graded, "risk_score", UNIT)
-    return ranked.select("rank", UNIT, "last_cycle", "predicted_rul", "risk_label", "action_label", "risk_score")
+    return ranked.select("rank", UNIT, "last_cycle", "predicted_rul", "risk_label", "action_label", "risk_score").orderBy("rank")
 
 
 def evaluate_model_on_test(spark: SparkSession, folder: str, model_version: str = DEFAULT_MODEL,
