@@ -215,6 +215,35 @@ def feature_rows(current: DataFrame, max_rul: int = MAX_RUL, truth: DataFrame |
     return with_feats.select(*base, features_vector(names), "RUL")
 
 
+def feature_table(current: DataFrame, max_rul: int = MAX_RUL) -> DataFrame:
+    """The wide feature table: readings, RUL, 30 rolling and 5 difference columns.
+
+    Fitting learns nothing, so the same transformation serves training and
+    test engines.
+    """
+    indexed = L.index_cycles(current)
+    chunked = L.chunk_units(indexed, lag_rows=FEATURE_LAG)
+    label = rul_label(F.col("unit_last_cycle"), F.col(CYCLE), max_rul).alias("RUL")
+    out = chunked.select(UNIT, CYCLE, L.HALO, *MEASUREMENTS, label, *feature_columns())
+    return out.where(~F.col(L.HALO)).drop(L.HALO)
+
+
+def ingest_table(current: DataFrame, as_of, max_rul: int = MAX_RUL) -> DataFrame:
+    """The lakehouse table: readings, ingestion time, null flags, RUL and the
+    lookback rolling statistics (row plus 5 or 10 preceding rows)."""
+    from cyclewise.operators.readings import is_missing
+
+    indexed = L.index_cycles(current)
+    chunked = L.chunk_units(indexed, lag_rows=max(LOOKBACK_WINDOWS))
+    label = rul_label(F.col("unit_last_cycle"), F.col(CYCLE), max_rul).alias("RUL")
+    flags = [is_missing(s).alias(f"{s}_is_null") for s in SENSORS]
+    out = chunked.select(
+        "reading_id", "fleet", "split", UNIT, CYCLE, *MEASUREMENTS, "received_at", L.HALO,
+        F.lit(as_of).cast("timestamp").alias("ingestion_timestamp"), *flags, label, *lookback_columns(),
+    )
+    return out.where(~F.col(L.HALO)).drop(L.HALO)
+
+
 def assemble_features(current: DataFrame, max_rul: int = MAX_RUL, names=FEATURES) -> DataFrame:
     """One row per current reading: its split, 59-float input vector and RUL."""
     rows = feature_rows(current, max_rul, names=names)

@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclewise.columns import READING_COLUMNS
+from cyclewise.columns import READING_COLUMNS, SENSORS
 from cyclewise.operators import features as fe
 from cyclewise.operators import readings as rd
 from cyclewise.session import new_run_dir
@@ -96,6 +96,31 @@ def assemble_features(spark: SparkSession, folder: str, max_rul: int = fe.MAX_RU
     return fe.assemble_features(current(spark, folder), max_rul, names)
 
 
+def feature_pipeline(spark: SparkSession, folder: str, max_rul: int = fe.MAX_RUL) -> DataFrame:
+    """The 62-column feature table of both splits."""
+    return fe.feature_table(current(spark, folder), max_rul)
+
+
+def ingest_pipeline(spark: SparkSession, folder: str, as_of: _dt.datetime | None = None,
+                    target: str | None = None, max_rul: int = fe.MAX_RUL) -> DataFrame:
+    """Audit, label and roll the current readings; write one table per split.
+
+    The tables get a processing date and are partitioned by fleet; missing
+    values per sensor are counted while writing. Returns both tables read back.
+    """
+    as_of = as_of or _dt.datetime.now(_dt.timezone.utc)
+    target = target or new_run_dir(spark, "ingested_readings")
+    table = fe.ingest_table(current(spark, folder), as_of, max_rul)
+    audit = [F.count_if(rd.is_missing(s)).alias(f"{s}_nulls") for s in SENSORS]
+    profiles = []
+    for split in ("train", "test"):
+        observed = sinks.write_table(table.where(F.col("split") == split), f"{target}/{split}", as_of.date(), "fleet", audit)
+        profiles.append({"split": split, **observed})
+    spark.createDataFrame(profiles).write.mode("overwrite").json(f"{target}/_audit")
+    parts = [spark.read.parquet(f"{target}/{split}") for split in ("train", "test")]
+    return parts[0].unionByName(parts[1]).select(*table.columns, "processed_date")
+
+
 def write_processed_table(spark: SparkSession, folder: str, as_of: _dt.date | None = None,
                           target: str | None = None, partition_by: str | None = "fleet") -> DataFrame:
     """Write the readings with a processing date, replacing earlier output."""

@@ -12,17 +12,21 @@ from pyspark.sql.observation import Observation
 log = logging.getLogger(__name__)
 
 
-def write_table(df: DataFrame, target: str, as_of: _dt.date, partition_by: str | None = None) -> int:
-    """Overwrite ``target`` with ``df`` plus ``processed_date``; return rows written.
+def write_table(df: DataFrame, target: str, as_of: _dt.date, partition_by: str | None = None,
+                metrics=()) -> dict:
+    """Overwrite ``target`` with ``df`` plus ``processed_date``.
 
-    The count is observed while writing, so the data is scanned once.
+    Returns the rows written (``rows``) and any extra aggregate ``metrics``,
+    all observed while writing, so the data is scanned once.
     """
     obs = Observation("rows_written")
-    out = df.withColumn("processed_date", F.lit(as_of).cast("date")).observe(obs, F.count(F.lit(1)).alias("rows"))
+    out = df.withColumn("processed_date", F.lit(as_of).cast("date")).observe(
+        obs, F.count(F.lit(1)).alias("rows"), *metrics
+    )
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(target)
-    rows = obs.get["rows"]
-    log.info("wrote %d rows to %s", rows, target)
-    return rows
+    observed = dict(obs.get)
+    log.info("wrote %d rows to %s", observed["rows"], target)
+    return observed
