@@ -56,12 +56,14 @@ def window_counts(current: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFram
     """Per engine: how many windows it gives and how many come before it.
 
     ``windows_before`` counts windows of engines with a smaller id, which is
-    the engine's offset in (unit_number, time_cycles) order.
+    the engine's offset in (unit_number, time_cycles) order. Only the keys of
+    ``current`` are read. The table has one row per engine and is read twice
+    (for the total and for the offsets), so it is checkpointed.
     """
-    units = current.groupBy(UNIT).agg(
+    units = current.select(UNIT, CYCLE).groupBy(UNIT).agg(
         F.greatest(F.count(F.lit(1)) - (length - 1), F.lit(0)).alias("n_windows")
     )
-    return with_running_offset(units, UNIT, "n_windows", "windows_before")
+    return with_running_offset(units, UNIT, "n_windows", "windows_before").checkpoint()
 
 
 def split_cut(counts: DataFrame, val_split: float = VAL_SPLIT) -> int:
@@ -74,13 +76,15 @@ def subset_column(seq_index, cut: int):
     return F.when(seq_index < F.lit(cut), "train").otherwise("validation")
 
 
-def ordered_split(current: DataFrame, length: int = SEQUENCE_LENGTH, val_split: float = VAL_SPLIT) -> DataFrame:
+def ordered_split(current: DataFrame, length: int = SEQUENCE_LENGTH, val_split: float = VAL_SPLIT,
+                  keys: DataFrame | None = None) -> DataFrame:
     """Position of every window in (unit, cycle) order and its subset.
 
     Only the positions are computed: a window ends at each row whose index in
-    its engine is at least ``length - 1``.
+    its engine is at least ``length - 1``. ``keys``, current readings of the
+    same engines with key columns only, makes the counting pass cheaper.
     """
-    counts = window_counts(current, length)
+    counts = window_counts(current if keys is None else keys, length)
     cut = split_cut(counts, val_split)
     indexed = L.index_cycles(current, unit_table=counts.select(UNIT, "windows_before"))
     seq_index = (F.col("windows_before") + F.col(L.INDEX) - (length - 1)).cast("long")
@@ -90,9 +94,9 @@ def ordered_split(current: DataFrame, length: int = SEQUENCE_LENGTH, val_split:
 
 
 def training_windows(current: DataFrame, length: int = SEQUENCE_LENGTH, max_rul: int = MAX_RUL,
-                     val_split: float = VAL_SPLIT, names=FEATURES) -> DataFrame:
+                     val_split: float = VAL_SPLIT, names=FEATURES, keys: DataFrame | None = None) -> DataFrame:
     """Labelled windows with their train or validation subset."""
-    counts = window_counts(current, length)
+    counts = window_counts(current if keys is None else keys, length)
     cut = split_cut(counts, val_split)
     seqs = sliding_sequences(current, length, max_rul, None, names, unit_table=counts.select(UNIT, "windows_before"))
     seq_index = (F.col("windows_before") + F.col(L.INDEX) - (length - 1)).cast("long")

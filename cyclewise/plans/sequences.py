@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cyclewise.columns import CYCLE, UNIT
 from cyclewise.operators import layout as L
 from cyclewise.operators import model as md
+from cyclewise.operators import readings as rd
 from cyclewise.operators import sequences as sq
 from cyclewise.operators.features import FEATURE_LAG, MAX_RUL, feature_rows
 from cyclewise.operators.metrics import error_summary
@@ -26,6 +27,12 @@ def _split_current(spark, folder, split):
     return current(spark, folder).where(F.col("split") == split)
 
 
+def _split_keys(spark, folder, split):
+    """Current versions of the split's engine cycles, key columns only."""
+    raw = tables.readings(spark, folder).select(UNIT, CYCLE, "split", "received_at", "reading_id")
+    return rd.current_readings(raw).where(F.col("split") == split)
+
+
 def sliding_sequences(spark: SparkSession, folder: str, length: int = sq.SEQUENCE_LENGTH, split: str = "train") -> DataFrame:
     seqs = sq.sliding_sequences(_split_current(spark, folder, split), length, names=feature_names(spark, folder))
     return seqs.select(UNIT, CYCLE, "sequence", "label")
@@ -36,7 +43,8 @@ def next_step_sequences(spark: SparkSession, folder: str, length: int = sq.SEQUE
 
 
 def ordered_split(spark: SparkSession, folder: str, length: int = sq.SEQUENCE_LENGTH, val_split: float = sq.VAL_SPLIT) -> DataFrame:
-    return sq.ordered_split(_split_current(spark, folder, "train"), length, val_split)
+    return sq.ordered_split(_split_current(spark, folder, "train"), length, val_split,
+                            keys=_split_keys(spark, folder, "train"))
 
 
 def trim_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +78,8 @@ def prepare_training_sequences(spark: SparkSession, folder: str, length: int = s
     and window length they were built with; return the windows read back."""
     names = feature_names(spark, folder)
     target = target or new_run_dir(spark, "training_windows")
-    windows = sq.training_windows(_split_current(spark, folder, "train"), length, max_rul, val_split, names)
+    windows = sq.training_windows(_split_current(spark, folder, "train"), length, max_rul, val_split, names,
+                                  keys=_split_keys(spark, folder, "train"))
     _write_with_meta(windows.select(UNIT, CYCLE, "sequence", "label", "subset", "seq_index"), target,
                      {"feature_names": names, "sequence_length": length, "max_rul": max_rul})
     return spark.read.parquet(f"{target}/windows").select(UNIT, CYCLE, "sequence", "label", "subset")
