@@ -15,6 +15,7 @@ from cyclewise.columns import CYCLE, FEATURES, UNIT
 from cyclewise.operators import layout as L
 from cyclewise.operators.features import MAX_RUL, feature_rows
 from cyclewise.operators.ordering import with_running_offset
+from cyclewise.session import checkpoint
 
 SEQUENCE_LENGTH = 30
 VAL_SPLIT = 0.2
@@ -63,7 +64,7 @@ def window_counts(current: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFram
     units = current.select(UNIT, CYCLE).groupBy(UNIT).agg(
         F.greatest(F.count(F.lit(1)) - (length - 1), F.lit(0)).alias("n_windows")
     )
-    return with_running_offset(units, UNIT, "n_windows", "windows_before").checkpoint()
+    return checkpoint(with_running_offset(units, UNIT, "n_windows", "windows_before"))
 
 
 def split_cut(counts: DataFrame, val_split: float = VAL_SPLIT) -> int:

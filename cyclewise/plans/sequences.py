@@ -17,7 +17,7 @@ from cyclewise.operators.metrics import error_summary
 from cyclewise.operators.risk import classify_risk, with_risk_score
 from cyclewise.operators.ordering import rank_desc_then_key
 from cyclewise.plans.readings import current, feature_names
-from cyclewise.session import new_run_dir
+from cyclewise.session import checkpoint, new_run_dir
 from cyclewise.sources import model_store, tables
 
 DEFAULT_MODEL = "rul-seq-2026.02.0"
@@ -127,7 +127,7 @@ def maintenance_priorities(spark: SparkSession, folder: str, model_version: str
     """Which engines need maintenance first: score, grade at uncertainty 0.2, rank."""
     # One row per engine: cut the lineage so ranking, which reads its input
     # more than once, does not recompute features and the network.
-    scored = score_sequences(spark, folder, model_version).where(F.col("predicted_rul").isNotNull()).checkpoint()
+    scored = checkpoint(score_sequences(spark, folder, model_version).where(F.col("predicted_rul").isNotNull()))
     graded = with_risk_score(classify_risk(scored.withColumn("uncertainty", F.lit(None).cast("double"))))
     ranked = rank_desc_then_key(graded, "risk_score", UNIT)
     return ranked.select("rank", UNIT, "last_cycle", "predicted_rul", "risk_label", "action_label", "risk_score").orderBy("rank")

@@ -25,6 +25,12 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpoint(df):
+    """Cut ``df``'s lineage by writing it to the shared checkpoint folder."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the work root for one run of one job."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
