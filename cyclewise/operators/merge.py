@@ -10,8 +10,10 @@ READING_ORDER = ["received_at", "reading_id"]
 
 
 def date_batch(ts: str = "received_at"):
-    """Batch id of a reading: its UTC arrival date as yyyymmdd."""
-    return F.date_format(F.to_date(F.col(ts)), "yyyyMMdd").cast("long")
+    """Batch id of a reading: its UTC arrival date as yyyymmdd, whatever the
+    session time zone."""
+    days = F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int")
+    return F.date_format(F.date_from_unix_date(days), "yyyyMMdd").cast("long")
 
 
 def merge_report(batches: DataFrame, batch_col: str, keys=READING_KEYS, order=READING_ORDER,
