@@ -13,7 +13,7 @@ from cyclewise.sources import model_store
 
 
 def scalar_forward(w, x):
-    """A step-by-step reference of the network written with plain loops."""
+    """The network computed step by step with plain loops, for comparison."""
     sig = lambda z: 1.0 / (1.0 + math.exp(-z))
     seq = [list(step) for step in x]
     for k in range(lstm.num_layers_of(w)):
