@@ -100,15 +100,21 @@ def fleet_snapshot_stream(spark: SparkSession, source: str, table_path: str, che
 
 
 def score_request_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, model: SequenceModel,
-                         max_files: int | None = None, available_now: bool = True):
+                         max_files: int | None = None, available_now: bool = True, resend_window: str | None = None):
     """Score requests as they arrive into an append-only Parquet sink.
 
     Re-sent copies of a request are dropped by id with streaming state, so
     each request gets one response; the file sink's log and the checkpoint
     make a restart add nothing twice. The model is broadcast once when the
-    query starts.
+    query starts. By default every request id stays in state, which is
+    exact; when re-sends are known to arrive within ``resend_window`` (such
+    as "2 days") of the first copy, ids are evicted after it.
     """
-    stream = _source(spark, source, tables.REQUESTS_SCHEMA, max_files).dropDuplicates(["request_id"])
+    stream = _source(spark, source, tables.REQUESTS_SCHEMA, max_files)
+    if resend_window:
+        stream = stream.withWatermark("received_at", resend_window).dropDuplicatesWithinWatermark(["request_id"])
+    else:
+        stream = stream.dropDuplicates(["request_id"])
     responses = rq.score_requests(stream, model).select(*rq.RESPONSE_COLUMNS)
     writer = responses.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
     return _run(writer.outputMode("append"), available_now)
