@@ -106,6 +106,29 @@ def training_windows(current: DataFrame, length: int = SEQUENCE_LENGTH, max_rul:
     )
 
 
+def training_rows(current: DataFrame, length: int = SEQUENCE_LENGTH, max_rul: int = MAX_RUL,
+                  val_split: float = VAL_SPLIT, names=FEATURES, keys: DataFrame | None = None) -> DataFrame:
+    """Chunked feature rows from which training windows can be cut in tasks.
+
+    Same windows as ``training_windows`` without copying each reading into
+    ``length`` windows: a row that ends a window carries its ``label`` and
+    ``subset``; halo rows (``subset`` NULL) only give history. Grouped by
+    ``(unit_number, window_chunk)`` and sorted by ``cycle_index``, a group
+    holds every row its windows need.
+    """
+    counts = window_counts(current if keys is None else keys, length)
+    cut = split_cut(counts, val_split)
+    rows = feature_rows(current, max_rul, None, names, extra_lag=length - 1,
+                        unit_table=counts.select(UNIT, "windows_before"))
+    seq_index = (F.col("windows_before") + F.col(L.INDEX) - (length - 1)).cast("long")
+    ends = ~F.col(L.HALO) & (F.col(L.INDEX) >= length - 1)
+    return rows.select(
+        UNIT, L.CHUNK, L.INDEX, "features",
+        F.when(ends, F.col("RUL").cast("float")).alias("label"),
+        F.when(ends, subset_column(seq_index, cut)).alias("subset"),
+    )
+
+
 def latest_window(features: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Each engine's last ``length`` feature vectors, oldest first.
 

@@ -23,28 +23,28 @@ from cyclewise.sources import model_store, tables
 DEFAULT_MODEL = "rul-seq-2026.02.0"
 
 
-def _split_current(spark, folder, split):
+def split_current(spark, folder, split):
     return current(spark, folder).where(F.col("split") == split)
 
 
-def _split_keys(spark, folder, split):
+def split_keys(spark, folder, split):
     """Current versions of the split's engine cycles, key columns only."""
     raw = tables.readings(spark, folder).select(UNIT, CYCLE, "split", "received_at", "reading_id")
     return rd.current_readings(raw).where(F.col("split") == split)
 
 
 def sliding_sequences(spark: SparkSession, folder: str, length: int = sq.SEQUENCE_LENGTH, split: str = "train") -> DataFrame:
-    seqs = sq.sliding_sequences(_split_current(spark, folder, split), length, names=feature_names(spark, folder))
+    seqs = sq.sliding_sequences(split_current(spark, folder, split), length, names=feature_names(spark, folder))
     return seqs.select(UNIT, CYCLE, "sequence", "label")
 
 
 def next_step_sequences(spark: SparkSession, folder: str, length: int = sq.SEQUENCE_LENGTH, split: str = "train") -> DataFrame:
-    return sq.next_step_sequences(_split_current(spark, folder, split), length, names=feature_names(spark, folder))
+    return sq.next_step_sequences(split_current(spark, folder, split), length, names=feature_names(spark, folder))
 
 
 def ordered_split(spark: SparkSession, folder: str, length: int = sq.SEQUENCE_LENGTH, val_split: float = sq.VAL_SPLIT) -> DataFrame:
-    return sq.ordered_split(_split_current(spark, folder, "train"), length, val_split,
-                            keys=_split_keys(spark, folder, "train"))
+    return sq.ordered_split(split_current(spark, folder, "train"), length, val_split,
+                            keys=split_keys(spark, folder, "train"))
 
 
 def trim_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,8 +78,8 @@ def prepare_training_sequences(spark: SparkSession, folder: str, length: int = s
     and window length they were built with; return the windows read back."""
     names = feature_names(spark, folder)
     target = target or new_run_dir(spark, "training_windows")
-    windows = sq.training_windows(_split_current(spark, folder, "train"), length, max_rul, val_split, names,
-                                  keys=_split_keys(spark, folder, "train"))
+    windows = sq.training_windows(split_current(spark, folder, "train"), length, max_rul, val_split, names,
+                                  keys=split_keys(spark, folder, "train"))
     _write_with_meta(windows.select(UNIT, CYCLE, "sequence", "label", "subset", "seq_index"), target,
                      {"feature_names": names, "sequence_length": length, "max_rul": max_rul})
     return spark.read.parquet(f"{target}/windows").select(UNIT, CYCLE, "sequence", "label", "subset")
@@ -87,7 +87,7 @@ def prepare_training_sequences(spark: SparkSession, folder: str, length: int = s
 
 def test_windows(spark: SparkSession, folder: str, length: int = sq.SEQUENCE_LENGTH, max_rul: int = MAX_RUL) -> DataFrame:
     names = feature_names(spark, folder)
-    seqs = sq.sliding_sequences(_split_current(spark, folder, "test"), length, max_rul,
+    seqs = sq.sliding_sequences(split_current(spark, folder, "test"), length, max_rul,
                                 truth=tables.truth(spark, folder), names=names)
     return seqs.select(UNIT, CYCLE, "sequence", "label", "has_truth")
 
