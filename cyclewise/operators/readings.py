@@ -40,8 +40,13 @@ def current_readings(raw: DataFrame, bucket_cycles: int | None = None) -> DataFr
         *[nan_to_null(c) if c in MEASUREMENTS else F.col(c) for c in cols],
         bucket_of(F.col(CYCLE), bucket_cycles).alias(BUCKET),
     ).repartition(UNIT, BUCKET)
-    latest = F.max_by(F.struct(*cols), F.struct("received_at", "reading_id"))
-    return keyed.groupBy(UNIT, BUCKET, CYCLE).agg(latest.alias("_r")).select("_r.*", BUCKET)
+    values = [c for c in cols if c not in (UNIT, CYCLE)]
+    latest = F.max_by(F.struct(*values), F.struct("received_at", "reading_id"))
+    # The keys come from the grouping, not from the struct, so later steps
+    # see that the rows are already partitioned by them and that a key-only
+    # use of the result needs no struct at all.
+    reduced = keyed.groupBy(UNIT, BUCKET, CYCLE).agg(latest.alias("_r"))
+    return reduced.select(*[F.col(c) if c in (UNIT, CYCLE) else F.col(f"_r.{c}").alias(c) for c in cols], BUCKET)
 
 
 def dedupe_readings(raw: DataFrame) -> DataFrame:
