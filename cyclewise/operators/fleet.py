@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cyclewise.functions import fuzzy as Z
 from cyclewise.operators.ordering import rank_desc_then_key, with_position
 from cyclewise.operators.risk import classify_risk, with_risk_score
 

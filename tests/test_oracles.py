@@ -14,11 +14,6 @@ WINDOW_QUERIES = {
 
 
 def _queries():
-    import importlib.util
-    import sys
-    from pathlib import Path
-
-    root = Path(__file__).resolve().parents[1]
     from cyclewise.plans import curation, fleet, readings, requests, sequences, streams, text
 
     table = {}
