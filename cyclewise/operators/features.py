@@ -178,7 +178,8 @@ FEATURE_LAG = max(ROLLING_WINDOWS) - 1
 
 def feature_rows(current: DataFrame, max_rul: int = MAX_RUL, truth: DataFrame | None = None,
                  names=FEATURES, extra_lag: int = 0, lead_rows: int = 0,
-                 unit_table: DataFrame | None = None, tail_rows: int | None = None) -> DataFrame:
+                 unit_table: DataFrame | None = None, tail_rows: int | None = None,
+                 chunk_rows: int | None = None) -> DataFrame:
     """Chunked engines with the 59 inputs as ``features`` and the RUL label.
 
     The output keeps the layout columns (``cycle_index``, ``window_chunk``,
@@ -209,7 +210,7 @@ def feature_rows(current: DataFrame, max_rul: int = MAX_RUL, truth: DataFrame |
         )
         label = truth_rul(F.col("unit_last_cycle"), F.col(CYCLE), F.col("has_truth"), F.col("true_rul"), max_rul)
         extra = extra + ["has_truth"]
-    chunked = L.chunk_units(indexed, lag_rows=FEATURE_LAG + extra_lag, lead_rows=lead_rows)
+    chunked = L.chunk_units(indexed, lag_rows=FEATURE_LAG + extra_lag, lead_rows=lead_rows, chunk_rows=chunk_rows)
     base = [UNIT, CYCLE, "split", L.INDEX, L.CHUNK, L.HALO, "unit_rows", *extra]
     with_feats = chunked.select(*base, *MEASUREMENTS, *feature_columns(), label.alias("RUL"))
     return with_feats.select(*base, features_vector(names), "RUL")

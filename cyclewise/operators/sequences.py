@@ -106,8 +106,14 @@ def training_windows(current: DataFrame, length: int = SEQUENCE_LENGTH, max_rul:
     )
 
 
+# Rows per engine chunk in training input: small enough that a long engine
+# spreads over many training tasks, large enough that the halo stays cheap.
+TRAINING_CHUNK_ROWS = 1024
+
+
 def training_rows(current: DataFrame, length: int = SEQUENCE_LENGTH, max_rul: int = MAX_RUL,
-                  val_split: float = VAL_SPLIT, names=FEATURES, keys: DataFrame | None = None) -> DataFrame:
+                  val_split: float = VAL_SPLIT, names=FEATURES, keys: DataFrame | None = None,
+                  chunk_rows: int | None = TRAINING_CHUNK_ROWS) -> DataFrame:
     """Chunked feature rows from which training windows can be cut in tasks.
 
     Same windows as ``training_windows`` without copying each reading into
@@ -119,7 +125,7 @@ def training_rows(current: DataFrame, length: int = SEQUENCE_LENGTH, max_rul: in
     counts = window_counts(current if keys is None else keys, length)
     cut = split_cut(counts, val_split)
     rows = feature_rows(current, max_rul, None, names, extra_lag=length - 1,
-                        unit_table=counts.select(UNIT, "windows_before"))
+                        unit_table=counts.select(UNIT, "windows_before"), chunk_rows=chunk_rows)
     seq_index = (F.col("windows_before") + F.col(L.INDEX) - (length - 1)).cast("long")
     ends = ~F.col(L.HALO) & (F.col(L.INDEX) >= length - 1)
     return rows.select(
