@@ -135,6 +135,19 @@ def training_rows(current: DataFrame, length: int = SEQUENCE_LENGTH, max_rul: in
     )
 
 
+def scoring_rows(current: DataFrame, truth: DataFrame | None = None, length: int = SEQUENCE_LENGTH,
+                 max_rul: int = MAX_RUL, names=FEATURES, chunk_rows: int | None = TRAINING_CHUNK_ROWS) -> DataFrame:
+    """Chunked feature rows marking every window end (subset ``all``), with
+    truth-based labels when ``truth`` is given; windows are cut in tasks."""
+    rows = feature_rows(current, max_rul, truth, names, extra_lag=length - 1, chunk_rows=chunk_rows)
+    ends = ~F.col(L.HALO) & (F.col(L.INDEX) >= length - 1)
+    return rows.select(
+        UNIT, L.CHUNK, L.INDEX, CYCLE, "features",
+        F.when(ends, F.col("RUL").cast("float")).alias("label"),
+        F.when(ends, F.lit("all")).alias("subset"),
+    )
+
+
 def latest_window(features: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Each engine's last ``length`` feature vectors, oldest first.
 

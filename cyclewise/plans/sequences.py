@@ -137,10 +137,10 @@ def evaluate_model_on_test(spark: SparkSession, folder: str, model_version: str
                            target: str | None = None) -> DataFrame:
     """Error of a stored model on every test window; risk counts are written beside it."""
     model = load_model(spark, folder, model_version)
-    windows = test_windows(spark, folder, model.sequence_length, int(model.config.get("max_rul") or MAX_RUL))
-    scored = md.predict(windows, model, "sequence", keep=[UNIT, CYCLE, "label"]).where(
-        F.col("predicted_rul").isNotNull()
-    )
+    length = model.sequence_length
+    rows = sq.scoring_rows(split_current(spark, folder, "test"), tables.truth(spark, folder), length,
+                           int(model.config.get("max_rul") or MAX_RUL), model.config.get("feature_names"))
+    scored = md.predict_rows(rows, model, length, "all")
     target = target or new_run_dir(spark, "test_evaluation")
     scored.write.mode("overwrite").parquet(f"{target}/predictions")
     scored = spark.read.parquet(f"{target}/predictions")

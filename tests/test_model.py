@@ -97,3 +97,18 @@ def test_latest_windows_are_scored_once_per_engine(spark, small):
     assert [r["rank"] for r in ranked] == list(range(1, len(ranked) + 1))
     scores = [r["risk_score"] for r in ranked]
     assert scores == sorted(scores, reverse=True)
+
+
+def test_test_evaluation_matches_scoring_materialised_windows(spark, small, scratch):
+    from cyclewise.operators.metrics import error_summary
+
+    got = sequence_jobs.evaluate_model_on_test(spark, small, target=scratch).first()
+    model = sequence_jobs.load_model(spark, small)
+    windows = sequence_jobs.test_windows(spark, small)
+    scored = md.predict(windows, model, "sequence", keep=["unit_number", "time_cycles", "label"])
+    errors = scored.where(F.col("predicted_rul").isNotNull()).select(
+        (F.col("predicted_rul") - F.col("label")).alias("error"))
+    want = error_summary(errors).first()
+    assert got["n"] == want["n"] > 0
+    for c in ("mse", "mae", "rmse"):
+        assert math.isclose(got[c], want[c], rel_tol=1e-9)
