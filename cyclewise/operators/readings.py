@@ -118,13 +118,14 @@ def validate_readings(raw: DataFrame) -> DataFrame:
         F.first("split").alias("split"),
         F.first(missing_all).alias("no_values"),
     )
-    newest = versions.groupBy(UNIT, CYCLE).agg(
-        F.max(F.struct("received_at", "reading_id")).alias("_newest")
+    # The newest version per engine cycle; a window group holds only the
+    # versions of one cycle.
+    newest = F.max(F.struct("received_at", "reading_id")).over(Window.partitionBy(UNIT, CYCLE))
+    superseded = (
+        versions.withColumn("_newest", newest)
+        .where(F.struct("received_at", "reading_id") != F.col("_newest"))
+        .select(*out_cols, F.lit("superseded").alias("reason"))
     )
-    ranked = versions.join(newest, [UNIT, CYCLE], "left")
-    superseded = ranked.where(
-        F.struct("received_at", "reading_id") != F.col("_newest")
-    ).select(*out_cols, F.lit("superseded").alias("reason"))
     repeats = replicate(versions.select(*out_cols, "deliveries"), F.col("deliveries") - 1).select(
         *out_cols, F.lit("repeat").alias("reason")
     )
