@@ -98,3 +98,20 @@ def test_request_stream_answers_each_request_once(spark, small, scratch):
     assert got.count() == got.select("request_id").distinct().count()
     batch = request_jobs.score_requests(spark, small).dropDuplicates(["request_id"])
     assert compare.compare(got.toPandas(), batch.toPandas()) is None
+
+
+def test_request_stream_with_a_bounded_resend_window(spark, small, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/landing")
+    parts = land_in_parts(tables.table_path(small, "scoring_requests"), f"{scratch}", 2, "received_at")
+    for p in parts:
+        os.link(p, f"{scratch}/landing/{os.path.basename(p)}")
+    # the first file arrives again: re-sent requests within the window
+    os.link(parts[0], f"{scratch}/landing/resent.parquet")
+    model = load_model(spark, small)
+    jobs.score_request_stream(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck", model,
+                              max_files=1, resend_window="3650 days")
+    got = spark.read.parquet(f"{scratch}/out")
+    assert got.count() == got.select("request_id").distinct().count()
+    assert got.count() == request_jobs.score_requests(spark, small).select("request_id").distinct().count()
