@@ -61,3 +61,34 @@ def test_scores_equal_the_network_on_assembled_windows(spark, small):
         assert row["last_cycle"] == steps[0]["time_cycles"]
         checked += 1
     assert checked > 0
+
+
+def test_request_scores_equal_the_network_on_each_tail(spark, small):
+    from cyclewise.plans import requests as request_jobs
+
+    model = sequence_jobs.load_model(spark, small)
+    responses = {r["request_id"]: r for r in request_jobs.score_requests(spark, small).collect()}
+    raw = spark.read.parquet(f"{small}/scoring_requests.parquet").collect()
+    checked = 0
+    for req in raw:
+        got = responses[req["request_id"]]
+        if got["error"] is not None:
+            assert got["predicted_rul"] is None
+            continue
+        k = req["sequence_length"] or 30
+        x = np.array(req["sensor_data"][-k:], dtype=np.float64)
+        want = float(lstm.forward(model.weights, x[None, :, :])[0])
+        assert math.isclose(got["predicted_rul"], want, rel_tol=1e-9)
+        checked += 1
+    assert checked > 0
+
+
+def test_population_jobs_record_every_trial(spark, small, scratch):
+    from cyclewise.plans import training
+
+    cands = training.evaluate_candidates(spark, small, population=3, target=f"{scratch}/c").collect()
+    assert sorted(r["candidate_id"] for r in cands) == [0, 1, 2]
+    assert all(math.isfinite(r["best_val_loss"]) and r["best_val_loss"] >= 0 for r in cands)
+    trials = training.tune_tlbo(spark, small, population=2, iterations=1, target=f"{scratch}/t")
+    # initial population, then a teacher and a learner phase per iteration
+    assert trials.count() == 2 * (1 + 2 * 1)
