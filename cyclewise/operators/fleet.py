@@ -49,6 +49,7 @@ def rul_whole(rul: Column) -> Column:
 
 
 def fleet_kpis(snapshot: DataFrame) -> DataFrame:
+    """Headline figures in one row; counts are 0 and the mean NULL for an empty fleet."""
     return snapshot.agg(
         F.count(F.lit(1)).alias("total_engines"),
         F.count_if(F.col("risk_label") == "CRITICAL").alias("critical_engines"),
@@ -68,6 +69,11 @@ def action_counts(snapshot: DataFrame) -> DataFrame:
 
 
 def risk_distribution(snapshot: DataFrame) -> DataFrame:
+    """Engines per risk label and their share of the fleet.
+
+    The share's window has no partition key, but it runs over the grouped
+    table, which has at most one row per label.
+    """
     counts = snapshot.groupBy("risk_label").agg(F.count(F.lit(1)).alias("engines"))
     total = F.sum("engines").over(Window.partitionBy())
     return counts.select("risk_label", "engines", (F.col("engines") / total).alias("share"))
