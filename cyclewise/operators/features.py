@@ -128,18 +128,22 @@ def windowed(current: DataFrame, columns: list[Column], keep: list[str], lag_row
 
 
 def rolling_mean(current: DataFrame) -> DataFrame:
+    """Rolling means of the first five sensors over 5, 10 and 20 rows."""
     return windowed(current, rolling_mean_columns(), [UNIT, CYCLE], max(ROLLING_WINDOWS) - 1)
 
 
 def rolling_std(current: DataFrame) -> DataFrame:
+    """Rolling sample deviations of the first five sensors, 0 where undefined."""
     return windowed(current, rolling_std_columns(), [UNIT, CYCLE], max(ROLLING_WINDOWS) - 1)
 
 
 def rolling_lookback(current: DataFrame) -> DataFrame:
+    """Mean and deviation over the row and 5 or 10 preceding rows, unfilled."""
     return windowed(current, lookback_columns(), [UNIT, CYCLE], max(LOOKBACK_WINDOWS))
 
 
 def trend_diff(current: DataFrame) -> DataFrame:
+    """Change from the preceding row of the first five sensors, 0 where undefined."""
     return windowed(current, diff_columns(), [UNIT, CYCLE], 1)
 
 

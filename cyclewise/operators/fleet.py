@@ -22,6 +22,7 @@ SNAPSHOT_COLUMNS = [
 
 
 def valid_predictions(preds: DataFrame) -> DataFrame:
+    """Predictions with a RUL that is neither NULL nor NaN."""
     return preds.where(F.col("predicted_rul").isNotNull() & ~F.isnan("predicted_rul"))
 
 
@@ -80,6 +81,7 @@ def risk_distribution(snapshot: DataFrame) -> DataFrame:
 
 
 def filter_by_risk(snapshot: DataFrame, levels=tuple(LABELS)) -> DataFrame:
+    """Snapshot engines whose label is in ``levels``; none for an empty set."""
     levels = list(levels)
     cond = F.col("risk_label").isin(levels) if levels else F.lit(False)
     return snapshot.where(cond).select("engine_id", "predicted_rul", "risk_label", "action_label", "risk_score")
@@ -95,6 +97,7 @@ def risk_worklist(snapshot: DataFrame, levels=tuple(LABELS), k: int | None = Non
 
 
 def unit_status(snapshot: DataFrame, engine_id: int = 1000000) -> DataFrame:
+    """One engine's row: attention for HIGH or CRITICAL, service_soon for MEDIUM."""
     status = (
         F.when(F.col("risk_label").isin("HIGH", "CRITICAL"), "attention")
         .when(F.col("risk_label") == "MEDIUM", "service_soon")
@@ -156,6 +159,7 @@ REPORT_RECOMMENDATION = (
 
 
 def explain_alerts(snapshot: DataFrame) -> DataFrame:
+    """An explanation per engine from one of four templates chosen by risk label."""
     label = F.col("risk_label")
     template = (
         F.when(label == "CRITICAL", "critical")
@@ -172,6 +176,7 @@ def explain_alerts(snapshot: DataFrame) -> DataFrame:
 
 
 def alert_digest(snapshot: DataFrame) -> DataFrame:
+    """One line per engine with its id, whole RUL, risk and action, in that order."""
     whole = rul_whole(F.col("predicted_rul")).alias("rul_whole")
     staged = snapshot.select("engine_id", whole, "risk_label", "action_label")
     line = F.format_string(

@@ -52,6 +52,7 @@ def classify_threshold(preds: DataFrame, rul: str = "predicted_rul") -> DataFram
 
 
 def with_risk_score(df: DataFrame, label: str = "risk_label") -> DataFrame:
+    """Add the display rank of the risk label."""
     return df.withColumn("risk_score", Z.risk_score(F.col(label)))
 
 

@@ -14,6 +14,7 @@ from cyclewise.sources.keyed_table import KeyedTable
 
 
 def curated_readings(spark: SparkSession, path: str) -> KeyedTable:
+    """The curated readings table at ``path``."""
     return KeyedTable(spark, path, mg.READING_KEYS, mg.READING_ORDER, tables.READINGS_SCHEMA)
 
 

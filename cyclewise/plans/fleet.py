@@ -23,71 +23,88 @@ def fleet_snapshot(spark: SparkSession, folder: str, target: str | None = None)
 
 
 def snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The fleet snapshot table, written and read back."""
     return fleet_snapshot(spark, folder)
 
 
 def classify_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Fuzzy risk and action scores, labels and advice for every stored prediction."""
     return rk.classify_risk(tables.predictions(spark, folder)).select(*rk.CLASSIFIED_COLUMNS)
 
 
 def classify_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """Crisp-band labels for every stored prediction, ignoring uncertainty."""
     return rk.classify_threshold(tables.predictions(spark, folder)).select(*rk.CLASSIFIED_COLUMNS)
 
 
 def fuzzy_memberships(spark: SparkSession, folder: str) -> DataFrame:
+    """The six membership degrees of every stored prediction."""
     return rk.fuzzy_memberships(tables.predictions(spark, folder))
 
 
 def fuzzy_rule_strengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk and action term activations of every stored prediction."""
     return rk.fuzzy_rule_strengths(tables.predictions(spark, folder))
 
 
 def risk_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Display rank (higher is worse) of every graded prediction."""
     graded = rk.classify_risk(tables.predictions(spark, folder))
     return rk.with_risk_score(graded).select("prediction_id", "risk_label", "risk_score")
 
 
 def fleet_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Engines monitored, critical engines, mean predicted RUL, high-or-critical engines."""
     return fl.fleet_kpis(snapshot(spark, folder))
 
 
 def action_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot engines per maintenance action, most frequent first."""
     return fl.action_counts(snapshot(spark, folder))
 
 
 def rul_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot engines per risk label and equal-width RUL bin."""
     return fl.rul_histogram(snapshot(spark, folder))
 
 
 def risk_worklist(spark: SparkSession, folder: str, levels=tuple(fl.LABELS), k: int | None = None) -> DataFrame:
+    """Snapshot engines in the chosen labels, worst first, optionally the top k."""
     return fl.risk_worklist(snapshot(spark, folder), levels, k)
 
 
 def daily_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Report lines: counts by risk, critical and high engines, a recommendation."""
     return fl.daily_report(snapshot(spark, folder))
 
 
 def explain_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """A plain-language explanation per snapshot engine."""
     return fl.explain_alerts(snapshot(spark, folder))
 
 
 def alert_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """One summary line per snapshot engine."""
     return fl.alert_digest(snapshot(spark, folder))
 
 
 def risk_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot engines per risk label with their share."""
     return fl.risk_distribution(snapshot(spark, folder))
 
 
 def filter_by_risk(spark: SparkSession, folder: str, levels=tuple(fl.LABELS)) -> DataFrame:
+    """Snapshot engines whose risk label is in ``levels``."""
     return fl.filter_by_risk(snapshot(spark, folder), levels)
 
 
 def unit_status(spark: SparkSession, folder: str, engine_id: int = 1000000) -> DataFrame:
+    """One engine's snapshot row with an attention status."""
     return fl.unit_status(snapshot(spark, folder), engine_id)
 
 
 def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Error of stored predictions against truth-based RUL, per model version."""
     return _regression_metrics(
         tables.predictions(spark, folder), tables.truth(spark, folder), tables.readings(spark, folder)
     )

@@ -15,22 +15,27 @@ from cyclewise.sources import sinks, tables
 
 
 def current(spark: SparkSession, folder: str) -> DataFrame:
+    """Current readings of the landed table, keyed for the engine layout."""
     return rd.current_readings(tables.readings(spark, folder))
 
 
 def dedupe_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """One current row per engine cycle with the landed table's columns."""
     return rd.dedupe_readings(tables.readings(spark, folder)).select(*READING_COLUMNS)
 
 
 def stamp_ingestion(spark: SparkSession, folder: str, as_of: _dt.datetime | None = None) -> DataFrame:
+    """Every landed reading with one ingestion timestamp for the job."""
     return rd.stamp_ingestion(tables.readings(spark, folder), as_of)
 
 
 def flag_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed reading, whether each sensor is missing."""
     return rd.flag_nulls(tables.readings(spark, folder))
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row count of missing values per sensor over the landed readings."""
     return rd.null_profile(tables.readings(spark, folder))
 
 
@@ -47,38 +52,47 @@ def validate_readings(spark: SparkSession, folder: str, target: str | None = Non
 
 
 def unit_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per engine: first and last cycle, cycles observed and missing."""
     return rd.unit_lifetimes(rd.dedupe_readings(tables.readings(spark, folder)))
 
 
 def distinct_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Engine ids in the landed readings, ascending."""
     return rd.distinct_units(tables.readings(spark, folder))
 
 
 def label_rul(spark: SparkSession, folder: str, max_rul: int = fe.MAX_RUL) -> DataFrame:
+    """Capped RUL of every current reading, from its engine's last cycle."""
     return fe.label_rul(current(spark, folder), max_rul)
 
 
 def attach_truth(spark: SparkSession, folder: str, max_rul: int = fe.MAX_RUL) -> DataFrame:
+    """Test readings labelled from true remaining life where known."""
     return fe.attach_truth(current(spark, folder), tables.truth(spark, folder), max_rul)
 
 
 def rolling_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Rolling means of the first five sensors over 5, 10 and 20 rows."""
     return fe.rolling_mean(current(spark, folder))
 
 
 def rolling_std(spark: SparkSession, folder: str) -> DataFrame:
+    """Rolling sample deviations of the first five sensors, 0 where undefined."""
     return fe.rolling_std(current(spark, folder))
 
 
 def rolling_lookback(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and deviation over the row and 5 or 10 preceding rows, unfilled."""
     return fe.rolling_lookback(current(spark, folder))
 
 
 def trend_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Change from the preceding row of the first five sensors."""
     return fe.trend_diff(current(spark, folder))
 
 
 def normalize_by_unit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sensor scaled to 0-1 by its engine's whole-history range."""
     return fe.normalize_by_unit(current(spark, folder))
 
 
@@ -92,6 +106,7 @@ def feature_names(spark: SparkSession, folder: str, model_version: str | None =
 
 
 def assemble_features(spark: SparkSession, folder: str, max_rul: int = fe.MAX_RUL) -> DataFrame:
+    """The 59 model inputs of every current reading, in registry order, with its RUL."""
     names = feature_names(spark, folder)
     return fe.assemble_features(current(spark, folder), max_rul, names)
 

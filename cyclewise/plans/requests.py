@@ -10,11 +10,13 @@ from cyclewise.sources import tables
 
 
 def validate_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Defaults and the first error, if any, of every scoring request."""
     return rq.validate_requests(tables.requests(spark, folder)).select(
         "request_id", "unit_number", "sequence_length", "n_steps", "error"
     )
 
 
 def score_requests(spark: SparkSession, folder: str, model_version: str = DEFAULT_MODEL) -> DataFrame:
+    """One response or error per scoring request."""
     model = load_model(spark, folder, model_version)
     return rq.score_requests(tables.requests(spark, folder), model).select(*rq.RESPONSE_COLUMNS)

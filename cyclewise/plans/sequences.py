@@ -24,6 +24,7 @@ DEFAULT_MODEL = "rul-seq-2026.02.0"
 
 
 def split_current(spark, folder, split):
+    """Current readings of one split."""
     return current(spark, folder).where(F.col("split") == split)
 
 
@@ -34,20 +35,24 @@ def split_keys(spark, folder, split):
 
 
 def sliding_sequences(spark: SparkSession, folder: str, length: int = sq.SEQUENCE_LENGTH, split: str = "train") -> DataFrame:
+    """Every 30-row window of the split's engines, labelled by its last row."""
     seqs = sq.sliding_sequences(split_current(spark, folder, split), length, names=feature_names(spark, folder))
     return seqs.select(UNIT, CYCLE, "sequence", "label")
 
 
 def next_step_sequences(spark: SparkSession, folder: str, length: int = sq.SEQUENCE_LENGTH, split: str = "train") -> DataFrame:
+    """Every 30-row window with a following row, labelled by that row."""
     return sq.next_step_sequences(split_current(spark, folder, split), length, names=feature_names(spark, folder))
 
 
 def ordered_split(spark: SparkSession, folder: str, length: int = sq.SEQUENCE_LENGTH, val_split: float = sq.VAL_SPLIT) -> DataFrame:
+    """Position and train/validation subset of every training window."""
     return sq.ordered_split(split_current(spark, folder, "train"), length, val_split,
                             keys=split_keys(spark, folder, "train"))
 
 
 def trim_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The last k steps of every scoring request's history."""
     return sq.trim_sequences(tables.requests(spark, folder))
 
 
@@ -62,6 +67,7 @@ def latest_features(spark: SparkSession, folder: str, names=None, length: int =
 
 
 def latest_window(spark: SparkSession, folder: str, length: int = sq.SEQUENCE_LENGTH) -> DataFrame:
+    """Every engine's most recent 30 input vectors, oldest first."""
     return sq.latest_window(latest_features(spark, folder, length=length), length)
 
 
@@ -86,6 +92,7 @@ def prepare_training_sequences(spark: SparkSession, folder: str, length: int = s
 
 
 def test_windows(spark: SparkSession, folder: str, length: int = sq.SEQUENCE_LENGTH, max_rul: int = MAX_RUL) -> DataFrame:
+    """Every test-engine window, labelled from true remaining life where known."""
     names = feature_names(spark, folder)
     seqs = sq.sliding_sequences(split_current(spark, folder, "test"), length, max_rul,
                                 truth=tables.truth(spark, folder), names=names)
@@ -104,6 +111,7 @@ def prepare_test_sequences(spark: SparkSession, folder: str, length: int = sq.SE
 # Model jobs -----------------------------------------------------------------
 
 def load_model(spark: SparkSession, folder: str, model_version: str = DEFAULT_MODEL) -> model_store.SequenceModel:
+    """A registered model's tensors and configuration, loaded on the driver."""
     return model_store.load(tables.registry(spark, folder), tables.weights(spark, folder), model_version)
 
 

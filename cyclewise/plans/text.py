@@ -24,6 +24,7 @@ def parse_sensor_lines(spark: SparkSession, folder: str, target: str | None = No
 
 
 def read_rul_truth(spark: SparkSession, folder: str) -> DataFrame:
+    """True RUL per test unit from the RUL text lines."""
     return st.read_rul_truth(tables.sensor_lines(spark, folder))
 
 

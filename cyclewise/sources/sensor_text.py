@@ -22,6 +22,7 @@ TOKENS_PER_LINE = 26
 
 
 def base_name(file_name: Column) -> Column:
+    """The part of a file name after the last slash."""
     return F.regexp_extract(file_name, r"([^/]*)$", 1)
 
 
@@ -36,11 +37,13 @@ def file_kind(file_name: Column) -> Column:
 
 
 def cleaned(line: Column) -> Column:
+    """A line without one leading byte-order mark and trailing carriage returns."""
     no_bom = F.regexp_replace(line, "^\ufeff", "")
     return F.regexp_replace(no_bom, "\r+$", "")
 
 
 def tokens(line: Column) -> Column:
+    """The runs of characters between spaces and tabs of a cleaned line."""
     return F.regexp_extract_all(cleaned(line), F.lit(r"[^ \t]+"), 0)
 
 
@@ -50,6 +53,7 @@ def decimal_value(token: Column) -> Column:
 
 
 def tokenized(lines: DataFrame) -> DataFrame:
+    """Lines with their file kind and tokens."""
     return lines.select(
         "file_name", "line_no", "line", file_kind(F.col("file_name")).alias("kind"), tokens(F.col("line")).alias("tok")
     )
@@ -118,4 +122,5 @@ def quarantine_sensor_lines(lines: DataFrame) -> DataFrame:
 
 
 def rows_per_file(parsed: DataFrame) -> DataFrame:
+    """Parsed rows per file."""
     return parsed.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))

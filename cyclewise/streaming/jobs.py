@@ -71,6 +71,7 @@ def ingest_readings(spark: SparkSession, source: str, table_path: str, checkpoin
 
 
 def snapshot_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The keyed snapshot table at ``path``, one row per engine."""
     from pyspark.sql import types as T
 
     schema = T._parse_datatype_string(SNAPSHOT_SCHEMA)
