@@ -22,7 +22,9 @@ UNKNOWN = "und"
 LEAST = 0.5
 #: About so many documents per language are drawn for training.
 PER_LANGUAGE = 400
-#: Longer ones, in characters, are not drawn; with PER_LANGUAGE this bounds what the driver holds.
+#: Languages that are learned at most, those with the most documents.
+LANGUAGES = 200
+#: Longer ones, in characters, are not drawn; with the above this bounds what the driver holds.
 LONGEST = 50_000
 ASCII_LETTER = re.compile(rb"[A-Za-z]")
 FIELDS = [
@@ -58,9 +60,9 @@ def train(df: DataFrame, key: str = "doc_id", text: str = "text", language: str
     """
     usable = df.where(F.col(language).isNotNull() & F.length(text).between(1, LONGEST))
     labelled = usable.select(F.col(language).alias("lang"), F.col(text).alias("text"), F.xxhash64(key).alias("draw"))
-    counts = labelled.groupBy("lang").count()
+    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES)
     chance = F.pmod("draw", F.lit(1 << 30)) / F.lit(float(1 << 30))
-    drawn = labelled.join(counts, "lang").where(chance < F.lit(PER_LANGUAGE) / F.col("count"))
+    drawn = labelled.join(F.broadcast(counts), "lang").where(chance < F.lit(PER_LANGUAGE) / F.col("count"))
     rows = sorted((r["draw"], r["lang"], r["text"]) for r in drawn.select("draw", "lang", "text").toLocalIterator())
     rows = [(lang, t.encode().lower()) for _, lang, t in rows if has_letter(t.encode())]
     rows += [(lang, hashed.middle_line(t)) for lang, t in rows]

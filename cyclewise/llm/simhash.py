@@ -84,7 +84,10 @@ def links(prints: DataFrame, distance: int = 2) -> DataFrame:
         for segment in range(SEGMENTS)
         for bit in range(segment * size, (segment + 1) * size)
     ]
-    index = prints.select(value, F.explode(F.array(value, *ball)).alias("at"))
+    # each fingerprint becomes 65 rows, so they are spread before rather than after
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = prints.select("fingerprint").repartition(tasks, "fingerprint")
+    index = spread.select(value, F.explode(F.array(value, *ball)).alias("at"))
     met = index.groupBy("at").agg(F.collect_list("fingerprint").alias("found")).where(F.size("found") > 1)
     # one bit apart: one of the two is the value itself
     first = F.array_min("found") if distance == 2 else F.when(F.array_contains("found", F.col("at")), F.col("at"))
