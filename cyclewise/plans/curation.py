@@ -34,5 +34,5 @@ def upsert_readings(spark: SparkSession, folder: str, target: str | None = None)
     rows = landed(tables.readings(spark, folder)).withColumn("batch_id", mg.date_batch())
     existing = table.read() if table.committed() else None
     mg.merge_report(rows, "batch_id", existing=existing).write.mode("overwrite").parquet(f"{target}/report")
-    table.merge_many(rows, "batch_id")
+    table.merge(rows)
     return table.read()

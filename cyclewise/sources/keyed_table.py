@@ -5,15 +5,15 @@ columns wins (for readings: the latest ``received_at``, then the highest
 ``reading_id``). Because that rule is a maximum, merging is associative,
 commutative and idempotent, so the table is stored merge-on-read:
 
-* ``merge(batch, batch_id)`` reduces the batch by key and writes it as the
-  delta ``delta/batch=<id>``, then writes the commit marker
-  ``_commits/<id>``. Writing the same batch id again replaces its own delta
-  with the same rows, so a replayed micro-batch changes nothing.
-* ``read()`` unions the latest base with the committed deltas after it and
+* ``merge(batch)`` reduces the batch by key and writes it as a delta under a
+  new name, then its commit marker. No delta is ever overwritten, and merging
+  the same rows again, as a replayed micro-batch does, changes nothing.
+* ``read()`` unions the latest base with the committed deltas it lacks and
   reduces by key; a grouped ``max_by`` aggregates partially before the
   shuffle, so a hot key costs one row per task.
-* ``compact()`` writes ``read()`` as a new base and records which deltas it
-  covers, keeping reads proportional to the table, not its history.
+* ``compact()`` writes ``read()`` as a new base and records the names of the
+  deltas it folded in, so one that arrives later is always read. Replaced
+  files stay for readers that have begun; storage retention may remove them.
 
 Writing a whole micro-batch costs the batch, not the table, which is what a
 stream into a large table needs.
@@ -21,6 +21,8 @@ stream into a large table needs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,69 +69,47 @@ class KeyedTable:
         fs, jp = self._fs(p)
         return sorted(s.getPath().getName() for s in fs.listStatus(jp))
 
-    @staticmethod
-    def _id(batch_id: int) -> str:
-        return f"{int(batch_id):020d}"
-
-    def committed(self) -> list[int]:
-        return [int(n) for n in self._list(f"{self.path}/_commits") if n.isdigit()]
+    def committed(self) -> list[str]:
+        """Names of the deltas whose writing ended."""
+        return self._list(f"{self.path}/_commits")
 
     def reduce(self, df: DataFrame) -> DataFrame:
         """One row per key: the greatest by the order columns."""
         best = F.max_by(F.struct(*self.columns), F.struct(*self.order))
         return df.groupBy(*self.keys).agg(best.alias("_r")).select("_r.*")
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one batch; writing the same ``batch_id`` twice changes nothing."""
-        delta = f"{self.path}/delta/batch={self._id(batch_id)}"
-        self.reduce(batch.select(*self.columns)).write.mode("overwrite").parquet(delta)
-        self._touch(f"{self.path}/_commits/{self._id(batch_id)}")
-
-    def merge_many(self, batches: DataFrame, batch_col: str) -> list[int]:
-        """Merge several batches in one job; ``batch_col`` holds integer batch ids.
-
-        Each batch's delta is written as its own partition with dynamic
-        overwrite, so re-merging a batch replaces only its own delta.
-        """
-        staged = batches.withColumn("_batch", F.lpad(F.col(batch_col).cast("string"), 20, "0"))
-        best = F.max_by(F.struct(*self.columns), F.struct(*self.order))
-        reduced = staged.groupBy("_batch", *self.keys).agg(best.alias("_r")).select("_batch", "_r.*")
-        (
-            reduced.withColumnRenamed("_batch", "batch")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(f"{self.path}/delta")
-        )
-        ids = sorted(int(n.split("=", 1)[1]) for n in self._list(f"{self.path}/delta") if n.startswith("batch="))
-        for b in ids:
-            self._touch(f"{self.path}/_commits/{self._id(b)}")
-        return ids
-
-    def _base(self) -> tuple[str | None, int]:
-        bases = [n for n in self._list(f"{self.path}/_bases") if n.isdigit()]
-        if not bases:
-            return None, -1
-        last = bases[-1]
-        return f"{self.path}/base/v={last}", int(self._read_text(f"{self.path}/_bases/{last}") or -1)
+    def merge(self, batch: DataFrame) -> None:
+        """Merge one batch, or several at once; merging rows again changes nothing."""
+        name = uuid.uuid4().hex
+        self.reduce(batch.select(*self.columns)).write.parquet(f"{self.path}/delta/{name}")
+        self._touch(f"{self.path}/_commits/{name}")
+
+    def _base(self) -> tuple[int, set[str]]:
+        """Version of the latest base (-1: none) and the deltas that it holds."""
+        versions = [int(n) for n in self._list(f"{self.path}/_bases") if n.isdigit()]
+        if not versions:
+            return -1, set()
+        return max(versions), set(self._read_text(f"{self.path}/_bases/{max(versions)}").split())
+
+    def _state(self) -> tuple[int, set[str], DataFrame | None]:
+        """The latest base version, all deltas committed so far, and their rows."""
+        version, folded = self._base()
+        done = set(self.committed())
+        paths = [f"{self.path}/base/{version}"] if version >= 0 else []
+        paths += [f"{self.path}/delta/{name}" for name in sorted(done - folded)]
+        rows = self.spark.read.schema(self.schema).parquet(*paths) if paths else None
+        return version, done | folded, rows
 
     def read(self) -> DataFrame:
-        base, covered = self._base()
-        paths = ([base] if base else []) + [
-            f"{self.path}/delta/batch={self._id(b)}" for b in self.committed() if b > covered
-        ]
-        if not paths:
+        rows = self._state()[2]
+        if rows is None:
             return self.spark.createDataFrame([], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
         return self.reduce(rows).select(*self.columns)
 
     def compact(self) -> None:
-        """Fold all committed deltas into a new base."""
-        done = self.committed()
-        if not done:
+        """Fold all committed deltas into a new base; one writer at a time."""
+        version, done, rows = self._state()
+        if rows is None:
             return
-        bases = [int(n) for n in self._list(f"{self.path}/_bases") if n.isdigit()]
-        version = (bases[-1] + 1) if bases else 0
-        target = f"{self.path}/base/v={self._id(version)}"
-        self.read().write.mode("overwrite").parquet(target)
-        self._touch(f"{self.path}/_bases/{self._id(version)}", str(max(done)))
+        self.reduce(rows).select(*self.columns).write.mode("overwrite").parquet(f"{self.path}/base/{version + 1}")
+        self._touch(f"{self.path}/_bases/{version + 1}", " ".join(sorted(done)))

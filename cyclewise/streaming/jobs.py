@@ -2,7 +2,7 @@
 
 Each job reads a folder of Parquet files as a stream. Keyed jobs merge every
 micro-batch into a ``KeyedTable`` from ``foreachBatch``; the merge is
-idempotent per batch id, so a batch replayed after a restart leaves the table
+idempotent, so a batch replayed after a restart leaves the table
 unchanged. ``availableNow`` processes what has landed and stops, which is how
 a scheduled job drains its landing folder.
 """
@@ -62,7 +62,7 @@ def ingest_readings(spark: SparkSession, source: str, table_path: str, checkpoin
     table = curated_readings(spark, table_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(landed(batch), batch_id)
+        table.merge(landed(batch))
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             table.compact()
 
@@ -91,7 +91,7 @@ def fleet_snapshot_stream(spark: SparkSession, source: str, table_path: str, che
     def merge(batch: DataFrame, batch_id: int) -> None:
         latest = fl.latest_predictions(batch).withColumnRenamed("unit_number", "engine_id")
         graded = with_risk_score(classify_risk(latest)).select(*fl.SNAPSHOT_COLUMNS)
-        table.merge(graded, batch_id)
+        table.merge(graded)
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             table.compact()
 
@@ -100,21 +100,16 @@ def fleet_snapshot_stream(spark: SparkSession, source: str, table_path: str, che
 
 
 def score_request_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, model: SequenceModel,
-                         max_files: int | None = None, available_now: bool = True, resend_window: str | None = None):
+                         max_files: int | None = None, available_now: bool = True):
     """Score requests as they arrive into an append-only Parquet sink.
 
     Re-sent copies of a request are dropped by id with streaming state, so
     each request gets one response; the file sink's log and the checkpoint
     make a restart add nothing twice. The model is broadcast once when the
-    query starts. By default every request id stays in state, which is
-    exact; when re-sends are known to arrive within ``resend_window`` (such
-    as "2 days") of the first copy, ids are evicted after it.
+    query starts. Request ids stay in state, since a request may be re-sent
+    or arrive late at any time.
     """
-    stream = _source(spark, source, tables.REQUESTS_SCHEMA, max_files)
-    if resend_window:
-        stream = stream.withWatermark("received_at", resend_window).dropDuplicatesWithinWatermark(["request_id"])
-    else:
-        stream = stream.dropDuplicates(["request_id"])
+    stream = _source(spark, source, tables.REQUESTS_SCHEMA, max_files).dropDuplicates(["request_id"])
     responses = rq.score_requests(stream, model).select(*rq.RESPONSE_COLUMNS)
     writer = responses.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
     return _run(writer.outputMode("append"), available_now)

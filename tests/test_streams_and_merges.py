@@ -31,11 +31,11 @@ def test_merge_is_order_free_and_idempotent(spark, small, scratch):
     forward = curation.curated_readings(spark, f"{scratch}/forward")
     backward = curation.curated_readings(spark, f"{scratch}/backward")
     for b in ids[:6]:
-        forward.merge(raw.where(F.col("batch_id") == b), b)
-    forward.merge(raw.where(F.col("batch_id") > ids[5]), 999)
-    backward.merge_many(raw, "batch_id")
+        forward.merge(raw.where(F.col("batch_id") == b))
+    forward.merge(raw.where(F.col("batch_id") > ids[5]))
+    backward.merge(raw)
     backward.compact()
-    backward.merge(raw.where(F.col("batch_id") == ids[0]), ids[0])
+    backward.merge(raw.where(F.col("batch_id") == ids[0]))
     want = compare.duck(small).execute(oracles.statement("dedupe_readings")).fetchdf()
     assert compare.compare(forward.read().toPandas(), want) is None
     assert compare.compare(backward.read().toPandas(), want) is None
@@ -100,18 +100,19 @@ def test_request_stream_answers_each_request_once(spark, small, scratch):
     assert compare.compare(got.toPandas(), batch.toPandas()) is None
 
 
-def test_request_stream_with_a_bounded_resend_window(spark, small, scratch):
-    import os
+def test_no_rows_are_lost_between_merges_and_compactions(spark, scratch):
+    def batch(*rows):
+        frame = spark.createDataFrame(list(rows), "unit_number long, time_cycles int, reading_id long")
+        others = [F.lit(None).cast(f.dataType).alias(f.name) for f in tables.READINGS_SCHEMA.fields if f.name not in frame.columns]
+        return frame.select("*", *others)
 
-    os.makedirs(f"{scratch}/landing")
-    parts = land_in_parts(tables.table_path(small, "scoring_requests"), f"{scratch}", 2, "received_at")
-    for p in parts:
-        os.link(p, f"{scratch}/landing/{os.path.basename(p)}")
-    # the first file arrives again: re-sent requests within the window
-    os.link(parts[0], f"{scratch}/landing/resent.parquet")
-    model = load_model(spark, small)
-    jobs.score_request_stream(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck", model,
-                              max_files=1, resend_window="3650 days")
-    got = spark.read.parquet(f"{scratch}/out")
-    assert got.count() == got.select("request_id").distinct().count()
-    assert got.count() == request_jobs.score_requests(spark, small).select("request_id").distinct().count()
+    table = curation.curated_readings(spark, f"{scratch}/table")
+    table.merge(batch((1, 1, 10)))
+    table.merge(batch((2, 1, 11)))  # lands on the same day
+    table.compact()
+    table.merge(batch((3, 1, 5)))  # older than what was compacted
+    table.compact()
+    table.merge(batch((1, 1, 10)))  # a stream that starts over
+    table.merge(batch((4, 1, 12)))
+    table.compact()
+    assert sorted(r["unit_number"] for r in table.read().collect()) == [1, 2, 3, 4]
