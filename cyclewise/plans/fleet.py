@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cyclewise.operators import fleet as fl
+from cyclewise.operators import history as hs
 from cyclewise.operators import risk as rk
 from cyclewise.operators.metrics import regression_metrics as _regression_metrics
 from cyclewise.session import new_run_dir
@@ -100,7 +102,8 @@ def filter_by_risk(spark: SparkSession, folder: str, levels=tuple(fl.LABELS)) ->
 
 def unit_status(spark: SparkSession, folder: str, engine_id: int = 1000000) -> DataFrame:
     """One engine's snapshot row with an attention status."""
-    return fl.unit_status(snapshot(spark, folder), engine_id)
+    own = tables.predictions(spark, folder).where(F.col("unit_number") == engine_id)
+    return fl.unit_status(fl.fleet_snapshot(own), engine_id)
 
 
 def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,3 +111,25 @@ def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return _regression_metrics(
         tables.predictions(spark, folder), tables.truth(spark, folder), tables.readings(spark, folder)
     )
+
+
+def fleet_risk_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Engines per risk label on every day of the prediction history."""
+    return hs.fleet_risk_history(tables.predictions(spark, folder))
+
+
+def prediction_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """How much consecutive predictions of one engine and model version disagree."""
+    return hs.prediction_stability(tables.predictions(spark, folder))
+
+
+def risk_label_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each model version's risk labels are right for test engines."""
+    return hs.risk_label_accuracy(
+        tables.predictions(spark, folder), tables.truth(spark, folder), tables.readings(spark, folder)
+    )
+
+
+def warning_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    """How many cycles before an engine's failure its predictions warned."""
+    return hs.warning_lead_time(tables.predictions(spark, folder), tables.readings(spark, folder))

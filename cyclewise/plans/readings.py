@@ -6,17 +6,25 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cyclewise.columns import READING_COLUMNS, SENSORS
 from cyclewise.operators import features as fe
+from cyclewise.operators import history as hs
 from cyclewise.operators import readings as rd
 from cyclewise.session import new_run_dir
 from cyclewise.sources import sinks, tables
 
+PROCESSED_DATE = T.StructField("processed_date", T.DateType())
 
-def current(spark: SparkSession, folder: str) -> DataFrame:
-    """Current readings of the landed table, keyed for the engine layout."""
-    return rd.current_readings(tables.readings(spark, folder))
+
+def current(spark: SparkSession, folder: str, split: str | None = None) -> DataFrame:
+    """Current readings of the landed table, or of one split, keyed for the engine layout.
+
+    An engine belongs to one split, so the split is chosen while scanning.
+    """
+    raw = tables.readings(spark, folder)
+    return rd.current_readings(raw.where(F.col("split") == split) if split else raw)
 
 
 def dedupe_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +76,7 @@ def label_rul(spark: SparkSession, folder: str, max_rul: int = fe.MAX_RUL) -> Da
 
 def attach_truth(spark: SparkSession, folder: str, max_rul: int = fe.MAX_RUL) -> DataFrame:
     """Test readings labelled from true remaining life where known."""
-    return fe.attach_truth(current(spark, folder), tables.truth(spark, folder), max_rul)
+    return fe.attach_truth(current(spark, folder, "test"), tables.truth(spark, folder), max_rul)
 
 
 def rolling_mean(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +140,8 @@ def ingest_pipeline(spark: SparkSession, folder: str, as_of: _dt.datetime | None
         observed = sinks.write_table(table.where(F.col("split") == split), f"{target}/{split}", as_of.date(), "fleet", audit)
         profiles.append({"split": split, **observed})
     spark.createDataFrame(profiles).write.mode("overwrite").json(f"{target}/_audit")
-    parts = [spark.read.parquet(f"{target}/{split}") for split in ("train", "test")]
+    schema = T.StructType([*table.schema.fields, PROCESSED_DATE])
+    parts = [spark.read.schema(schema).parquet(f"{target}/{split}") for split in ("train", "test")]
     return parts[0].unionByName(parts[1]).select(*table.columns, "processed_date")
 
 
@@ -142,4 +151,11 @@ def write_processed_table(spark: SparkSession, folder: str, as_of: _dt.date | No
     as_of = as_of or _dt.datetime.now(_dt.timezone.utc).date()
     target = target or new_run_dir(spark, "processed_readings")
     sinks.write_table(tables.readings(spark, folder), target, as_of, partition_by)
-    return spark.read.parquet(target).select(*READING_COLUMNS, "processed_date")
+    # with the schema given, a partition value such as 01 stays text
+    schema = T.StructType([*tables.READINGS_SCHEMA.fields, PROCESSED_DATE])
+    return spark.read.schema(schema).parquet(target).select(*READING_COLUMNS, "processed_date")
+
+
+def sensor_trend_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Which sensors of which engines changed their trend since the engine's first cycles."""
+    return hs.sensor_trend_report(dedupe_readings(spark, folder))

@@ -25,13 +25,13 @@ DEFAULT_MODEL = "rul-seq-2026.02.0"
 
 def split_current(spark, folder, split):
     """Current readings of one split."""
-    return current(spark, folder).where(F.col("split") == split)
+    return current(spark, folder, split)
 
 
 def split_keys(spark, folder, split):
     """Current versions of the split's engine cycles, key columns only."""
-    raw = tables.readings(spark, folder).select(UNIT, CYCLE, "split", "received_at", "reading_id")
-    return rd.current_readings(raw).where(F.col("split") == split)
+    raw = tables.readings(spark, folder).where(F.col("split") == split)
+    return rd.current_readings(raw.select(UNIT, CYCLE, "split", "received_at", "reading_id"))
 
 
 def sliding_sequences(spark: SparkSession, folder: str, length: int = sq.SEQUENCE_LENGTH, split: str = "train") -> DataFrame:

@@ -49,7 +49,8 @@ def tokens(line: Column) -> Column:
 
 def decimal_value(token: Column) -> Column:
     """The token as a double, NULL unless it is a finite decimal number."""
-    return F.when(token.rlike(DECIMAL), token.try_cast("double"))
+    value = token.try_cast("double")
+    return F.when(token.rlike(DECIMAL) & (F.abs(value) < float("inf")), value)
 
 
 def tokenized(lines: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from cyclewise.columns import READING_COLUMNS
 from cyclewise.functions import lstm
 from cyclewise.plans import readings as reading_jobs
 from cyclewise.plans import sequences as sequence_jobs
+from cyclewise.sources import tables
 
 
 def test_stamp_is_one_fixed_clock(spark, small):
@@ -92,3 +93,20 @@ def test_population_jobs_record_every_trial(spark, small, scratch):
     trials = training.tune_tlbo(spark, small, population=2, iterations=1, target=f"{scratch}/t")
     # initial population, then a teacher and a learner phase per iteration
     assert trials.count() == 2 * (1 + 2 * 1)
+
+
+def test_partition_values_keep_their_type(spark, scratch):
+    from cyclewise.plans import readings as jobs
+
+    row = {f.name: None for f in tables.READINGS_SCHEMA.fields} | {"fleet": "01", "unit_number": 1, "time_cycles": 1, "reading_id": 1}
+    rows = spark.createDataFrame([tuple(row[f.name] for f in tables.READINGS_SCHEMA.fields)], tables.READINGS_SCHEMA)
+    rows.write.parquet(tables.table_path(f"{scratch}/in", "engine_readings"))
+    out = jobs.write_processed_table(spark, f"{scratch}/in", target=f"{scratch}/out")
+    assert [r["fleet"] for r in out.collect()] == ["01"]
+
+
+def test_numbers_beyond_a_double_are_missing(spark):
+    from cyclewise.sources.sensor_text import decimal_value
+
+    rows = spark.createDataFrame([("1e999",), ("-1e999",), ("1e3",), ("nan",)], "t string")
+    assert [r[0] for r in rows.select(decimal_value(F.col("t"))).collect()] == [None, None, 1000.0, None]
