@@ -165,7 +165,7 @@ def text_encoder(encoder: PrefixEncoder, pattern: str = PATTERN) -> ChunkedTexts
     def pack(piece: str) -> bytes:
         return array("I", encoder.encode_piece(piece.encode())).tobytes()
 
-    packed = lru_cache(1 << 18)(pack)
+    packed = lru_cache(1 << 19)(pack)
 
     def encode(text: str) -> bytes:
         return b"".join([packed(p) if len(p) <= LONGEST else pack(p) for p in pieces(text)])
@@ -173,6 +173,13 @@ def text_encoder(encoder: PrefixEncoder, pattern: str = PATTERN) -> ChunkedTexts
     return ChunkedTexts(encode)
 
 
+@lru_cache(1)
+def _encoder_at(path: str) -> tuple[PrefixEncoder, ChunkedTexts]:
+    """The encoder of a rank file; a worker process keeps it, and what it remembers, for its next tasks."""
+    encoder = PrefixEncoder(read_ranks(os.path.expandvars(path)))
+    return encoder, text_encoder(encoder)
+
+
 def encode_and_decode(df: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: ``key``, n_tokens, ids_sha256 and decoded_sha256.
 
@@ -189,8 +196,8 @@ def encode_and_decode(df: DataFrame, ranks_path: str, key: str = "doc_id", text:
     ]
 
     def start():
-        encoder = PrefixEncoder(read_ranks(os.path.expandvars(ranks_path)))
-        ids_of = text_encoder(encoder).ids
+        encoder, texts_to_ids = _encoder_at(ranks_path)
+        ids_of = texts_to_ids.ids
 
         def work(texts):
             counts, digests, decoded = [], [], []

@@ -29,7 +29,7 @@ class ChunkedTexts(dict):
     space before them; the value belongs to the chunk with it.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], most: int = 400_000):
+    def __init__(self, encode: Callable[[str], bytes], most: int = 800_000):
         super().__init__()
         self.encode, self.most = encode, most
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -80,8 +81,12 @@ def unpack(starts: list[int], blocks: bytes) -> np.ndarray:
     return np.concatenate([np.zeros(0, "<u4"), *(unpack_block(blocks, s) for s in starts)])
 
 
+@lru_cache(1)
 def tokenizer_encoder(path: str) -> ChunkedTexts:
-    """Texts to ids with the byte-level BPE tokenizer stored at ``path``; special tokens count as plain text."""
+    """Texts to ids with the byte-level BPE tokenizer stored at ``path``; special tokens count as plain text.
+
+    A worker process keeps the encoder, and what it remembers, for its next tasks.
+    """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
     from tokenizers import Tokenizer
 
