@@ -15,6 +15,7 @@ from collections.abc import Callable
 SPLIT = re.compile(r"(?<=\S) (?=\S)")
 #: Longer chunks are encoded but not remembered.
 LONGEST = 64
+MARKS = ".,;:!?"
 
 
 class _Irregular(Exception):
@@ -32,11 +33,15 @@ class ChunkedTexts(dict):
     def __init__(self, encode: Callable[[str], bytes], most: int = 800_000):
         super().__init__()
         self.encode, self.most = encode, most
+        self.marks = {mark: encode(mark) for mark in MARKS}
 
     def __missing__(self, chunk: str) -> bytes:
         if not chunk or chunk[0].isspace() or chunk[-1].isspace():
             raise _Irregular
-        ids = self.encode(" " + chunk)
+        if chunk[-1] in MARKS and chunk[-2:-1].isalpha():  # a letter and a mark are always split
+            ids = self[chunk[:-1]] + self.marks[chunk[-1]]
+        else:
+            ids = self.encode(" " + chunk)
         if len(chunk) <= LONGEST:
             if len(self) >= self.most:
                 self.clear()

@@ -50,7 +50,8 @@ def pack_block(ids: np.ndarray) -> bytes:
     rest = (ids - least).astype("<u4")
     width = int(np.partition(rest, k := int(SHARE * (len(rest) - 1)))[k]).bit_length()
     at = np.flatnonzero(rest >> np.uint32(width)) if width < 32 else np.zeros(0, int)
-    bits = np.unpackbits(rest.view("u1").reshape(-1, 4), axis=1, bitorder="little")[:, :width]
+    part = rest.astype("<u2") if width <= 16 else rest  # the bits that are packed
+    bits = np.unpackbits(part.view("u1").reshape(len(part), -1), axis=1, bitorder="little")[:, :width]
     header = np.array([(least, len(ids), len(at), width)], HEADER)
     upper = (rest[at] >> np.uint32(width)).astype("<u4") if len(at) else np.zeros(0, "<u4")
     return header.tobytes() + np.packbits(bits, bitorder="little").tobytes() + at.astype("<u2").tobytes() + upper.tobytes()
@@ -62,9 +63,9 @@ def unpack_block(data: bytes, start: int = 0) -> np.ndarray:
     start += HEADER.itemsize
     size = (n * width + 7) // 8
     packed = np.frombuffer(data, "u1", size, start)
-    bits = np.zeros((n, 32), "u1")
+    bits = np.zeros((n, 16 if width <= 16 else 32), "u1")
     bits[:, :width] = np.unpackbits(packed, count=n * width, bitorder="little").reshape(n, width)
-    ids = np.packbits(bits, axis=1, bitorder="little").view("<u4").ravel()
+    ids = np.packbits(bits, axis=1, bitorder="little").view("<u2" if width <= 16 else "<u4").ravel().astype("<u4")
     at = np.frombuffer(data, "<u2", exceptions, start + size)
     ids[at] |= np.frombuffer(data, "<u4", exceptions, start + size + 2 * exceptions) << np.uint32(width)
     return ids + np.uint32(least)
