@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from functools import lru_cache
 
 #: A space that is always a split: no white space on either side of it.
 SPLIT = re.compile(r"(?<=\S) (?=\S)")
 #: Longer chunks are encoded but not remembered.
 LONGEST = 64
-MARKS = ".,;:!?"
+MARKS = "!\"#$%&()*+,-./:;<=>?@[]^_`{|}~"
 
 
 class _Irregular(Exception):
@@ -33,21 +34,37 @@ class ChunkedTexts(dict):
     def __init__(self, encode: Callable[[str], bytes], most: int = 800_000):
         super().__init__()
         self.encode, self.most = encode, most
-        self.marks = {mark: encode(mark) for mark in MARKS}
+        self.line_end = encode("\n")
+        self.unspaced = lru_cache(1 << 18)(encode)  # marks after a word, and words that begin a line
 
     def __missing__(self, chunk: str) -> bytes:
         if not chunk or chunk[0].isspace() or chunk[-1].isspace():
             raise _Irregular
-        if chunk[-1] in MARKS and chunk[-2:-1].isalpha():  # a letter and a mark are always split
-            ids = self[chunk[:-1]] + self.marks[chunk[-1]]
-        else:
-            ids = self.encode(" " + chunk)
+        lines = chunk.split("\n")
+        if len(lines) > 1:
+            # a line end between two visible characters is always a token of its own
+            if not all(line and not line[0].isspace() and not line[-1].isspace() for line in lines):
+                return self.encode(" " + chunk)
+            return self.line_end.join([self[lines[0]], *map(self.line_start, lines[1:])])
+        word = chunk.rstrip(MARKS)
+        if word != chunk and word[-1:].isalpha() and len(chunk) <= LONGEST:  # a letter and a mark are always split
+            return self[word] + self.unspaced(chunk[len(word) :])
+        ids = self.encode(" " + chunk)
         if len(chunk) <= LONGEST:
             if len(self) >= self.most:
                 self.clear()
             self[chunk] = ids
         return ids
 
+    def line_start(self, chunk: str) -> bytes:
+        """The ids of a chunk with no space before it."""
+        if len(chunk) > LONGEST:
+            return self.encode(chunk)
+        word = chunk.rstrip(MARKS)
+        if word != chunk and word[-1:].isalpha():
+            return self.unspaced(word) + self.unspaced(chunk[len(word) :])
+        return self.unspaced(chunk)
+
     def ids(self, text: str) -> bytes:
         """The ids of a whole text, four bytes each."""
         if not text:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,6 +32,10 @@ SHARE = 0.9
 SEGMENT = 1 << 18
 #: minimum, number of ids, number of exceptions, width
 HEADER = np.dtype([("least", "<u4"), ("n", "<u2"), ("exceptions", "<u2"), ("width", "u1")])
+#: The visible character that byte-level vocabularies write for each byte that has none of its own.
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
+#: From here on, versions of Unicode may disagree on what is a letter.
+LATER_LETTERS = "\u0530"
 SEGMENT_SCHEMA = T.StructType(
     [
         T.StructField("part", T.IntegerType()),
@@ -93,8 +98,13 @@ def tokenizer_encoder(path: str) -> ChunkedTexts:
 
     tokenizer = Tokenizer.from_file(os.path.expandvars(path))
     tokenizer.encode_special_tokens = True
+    tokenize = tokenizer.model.tokenize
 
     def encode(text: str) -> bytes:
+        word = text.removeprefix(" ")
+        if word.isalpha() and max(word) < LATER_LETTERS:
+            # one word is never split, so the model can take it as it is, in a third of the time
+            return array("I", [t.id for t in tokenize(text.encode().decode("latin-1").translate(BYTE_LETTERS))]).tobytes()
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     return ChunkedTexts(encode)
