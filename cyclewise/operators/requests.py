@@ -76,3 +76,35 @@ def score_requests(requests: DataFrame, model: SequenceModel) -> DataFrame:
         F.when(ok, F.lit(CONFIDENCE)).alias("confidence"),
         "error",
     )
+
+
+def input_statistics(vectors: DataFrame, names: list[str]) -> DataFrame:
+    """Mean and sample deviation of each position of ``features``, one row per name; NULL values are left out."""
+    columns = [F.get("features", F.lit(i)).cast("double").alias(f"v{i}") for i in range(len(names))]
+
+    def statistics(i: int, name: str):
+        v = F.col(f"v{i}")
+        # equal values have no deviation, whatever rounding says
+        deviation = F.when((F.count(v) > 1) & (F.min(v) == F.max(v)), 0.0).otherwise(F.stddev_samp(v))
+        return F.struct(F.lit(name).alias("feature"), F.avg(v).alias("mean"), deviation.alias("std"))
+
+    found = vectors.select(*columns).agg(F.array(*[statistics(i, n) for i, n in enumerate(names)]).alias("found"))
+    return found.select(F.inline("found"))
+
+
+def input_drift(training: DataFrame, requests: DataFrame, names: list[str]) -> DataFrame:
+    """Per model input: mean and deviation in training and in valid requests, and the shift between the means.
+
+    Of a request, the steps that the model reads count; a re-sent request
+    counts once. The shift is in training deviations, NULL where there is none.
+    """
+    valid = validate_requests(requests, len(names)).where("error IS NULL")
+    tail = F.slice("sensor_data", -F.col("sequence_length"), F.col("sequence_length"))
+    read = valid.select("request_id", tail.alias("steps")).dropDuplicates(["request_id"])
+    sent = input_statistics(read.select(F.explode("steps").alias("features")), names)
+    known = input_statistics(training, names)
+    both = known.select("feature", F.col("mean").alias("train_mean"), F.col("std").alias("train_std")).join(
+        sent.select("feature", F.col("mean").alias("request_mean"), F.col("std").alias("request_std")), "feature"
+    )
+    shift = F.when(F.col("train_std") != 0, (F.col("request_mean") - F.col("train_mean")) / F.col("train_std"))
+    return both.select("feature", "train_mean", "train_std", "request_mean", "request_std", shift.alias("shift"))

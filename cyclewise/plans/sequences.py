@@ -110,8 +110,16 @@ def prepare_test_sequences(spark: SparkSession, folder: str, length: int = sq.SE
 
 # Model jobs -----------------------------------------------------------------
 
-def load_model(spark: SparkSession, folder: str, model_version: str = DEFAULT_MODEL) -> model_store.SequenceModel:
-    """A registered model's tensors and configuration, loaded on the driver."""
+def load_model(spark: SparkSession, folder: str, model_version: str | None = None,
+               store: str | None = None) -> model_store.SequenceModel:
+    """A model's tensors and configuration, loaded on the driver.
+
+    It comes from the model store ``store`` (the newest unless named), or
+    from the landed registry.
+    """
+    if store:
+        return model_store.open_store(spark, store, model_version)
+    model_version = model_version or DEFAULT_MODEL
     return model_store.load(tables.registry(spark, folder), tables.weights(spark, folder), model_version)
 
 
@@ -122,29 +130,30 @@ def model_store_round_trip(spark: SparkSession, folder: str, store: str | None =
     return model_store.read_weights(spark, store)
 
 
-def score_sequences(spark: SparkSession, folder: str, model_version: str = DEFAULT_MODEL) -> DataFrame:
+def score_sequences(spark: SparkSession, folder: str, model_version: str | None = None, store: str | None = None) -> DataFrame:
     """Predict every engine's RUL from its latest full window."""
-    model = load_model(spark, folder, model_version)
+    model = load_model(spark, folder, model_version, store)
     length = model.sequence_length
     windows = sq.latest_window(latest_features(spark, folder, model.config.get("feature_names"), length), length)
     full = windows.where(F.col("n_steps") == model.sequence_length)
     return md.predict(full, model, "window", keep=[UNIT, "last_cycle"])
 
 
-def maintenance_priorities(spark: SparkSession, folder: str, model_version: str = DEFAULT_MODEL) -> DataFrame:
+def maintenance_priorities(spark: SparkSession, folder: str, model_version: str | None = None,
+                           store: str | None = None) -> DataFrame:
     """Which engines need maintenance first: score, grade at uncertainty 0.2, rank."""
     # One row per engine: cut the lineage so ranking, which reads its input
     # more than once, does not recompute features and the network.
-    scored = checkpoint(score_sequences(spark, folder, model_version).where(F.col("predicted_rul").isNotNull()))
+    scored = checkpoint(score_sequences(spark, folder, model_version, store).where(F.col("predicted_rul").isNotNull()))
     graded = with_risk_score(classify_risk(scored.withColumn("uncertainty", F.lit(None).cast("double"))))
     ranked = rank_desc_then_key(graded, "risk_score", UNIT)
     return ranked.select("rank", UNIT, "last_cycle", "predicted_rul", "risk_label", "action_label", "risk_score").orderBy("rank")
 
 
-def evaluate_model_on_test(spark: SparkSession, folder: str, model_version: str = DEFAULT_MODEL,
-                           target: str | None = None) -> DataFrame:
+def evaluate_model_on_test(spark: SparkSession, folder: str, model_version: str | None = None,
+                           target: str | None = None, store: str | None = None) -> DataFrame:
     """Error of a stored model on every test window; risk counts are written beside it."""
-    model = load_model(spark, folder, model_version)
+    model = load_model(spark, folder, model_version, store)
     length = model.sequence_length
     rows = sq.scoring_rows(split_current(spark, folder, "test"), tables.truth(spark, folder), length,
                            int(model.config.get("max_rul") or MAX_RUL), model.config.get("feature_names"))
@@ -155,4 +164,4 @@ def evaluate_model_on_test(spark: SparkSession, folder: str, model_version: str
     graded = classify_risk(scored.withColumn("uncertainty", F.lit(None).cast("double")))
     graded.groupBy("risk_label").count().write.mode("overwrite").parquet(f"{target}/risk_counts")
     errors = scored.select((F.col("predicted_rul") - F.col("label")).alias("error"))
-    return error_summary(errors).select(F.lit(model_version).alias("model_version"), "n", "mse", "mae", "rmse")
+    return error_summary(errors).select(F.lit(model.version).alias("model_version"), "n", "mse", "mae", "rmse")

@@ -11,7 +11,7 @@ reason instead of being dropped silently.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cyclewise.columns import MEASUREMENTS
@@ -21,6 +21,16 @@ DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 TOKENS_PER_LINE = 26
 
 
+def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all text files in a folder, with their file and a line_no that orders them within it."""
+    files = spark.read.text(path)
+    if not any(f.rsplit("/", 1)[-1].startswith("train_") for f in files.inputFiles()):
+        raise ValueError(f"no train file in {path}")
+    # a large file is read in blocks, each by one task from its first line to its last
+    position = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
+    return files.select(F.col("_metadata.file_path").alias("file_name"), position.alias("line_no"), F.col("value").alias("line"))
+
+
 def base_name(file_name: Column) -> Column:
     """The part of a file name after the last slash."""
     return F.regexp_extract(file_name, r"([^/]*)$", 1)
