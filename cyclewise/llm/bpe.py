@@ -33,6 +33,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 NO_TOKEN = -1
 #: Above every rank.
 UNKNOWN = 1 << 62
+#: Prefixes whose last tokens are remembered for later pieces, and the longest piece remembered.
+MOST_PREFIXES = 1 << 19
+LONGEST_REMEMBERED = 64
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -55,6 +58,10 @@ class PrefixEncoder:
         self.ranks = ranks
         self.tokens = {i: t for t, i in ranks.items()}
         self.longest = max(map(len, ranks))
+        self.reach: dict[bytes, int] = {}  # the longest token by its last two bytes
+        for token in ranks:
+            self.reach[token[-2:]] = max(len(token), self.reach.get(token[-2:], 1))
+        self.known: dict[bytes, list[int]] = {}  # the last tokens of a piece that begins with these bytes
         self.split = lru_cache(None)(self.halves)  # these three hold at most the vocabulary
         self.left_edge = lru_cache(None)(lambda token: self._edge(token, 0))
         self.right_edge = lru_cache(None)(lambda token: self._edge(token, 1))
@@ -104,8 +111,9 @@ class PrefixEncoder:
 
     def _extend(self, data: bytes, last: list[int], stop: int) -> None:
         """Add to ``last`` the last tokens of the next prefixes of ``data``, up to length ``stop``."""
-        token_of, follows, longest = self.ranks.get, self.follows, self.longest
+        token_of, follows, reach = self.ranks.get, self.follows, self.reach.get
         for end in range(len(last) + 1, stop + 1):
+            longest = reach(data[end - 2 : end], 1) if end > 1 else 1
             for begin in range(end - longest if end > longest else 0, end):
                 token = token_of(data[begin:end])
                 if token is not None and follows(last[begin - 1] if begin else NO_TOKEN, token):
@@ -150,9 +158,26 @@ class PrefixEncoder:
         return out[::-1]
 
     def encode_piece(self, data: bytes) -> list[int]:
-        """Ids of one piece of the split pattern; a piece that is a token stays whole."""
+        """Ids of one piece of the split pattern; a piece that is a token stays whole.
+
+        Words share their beginnings, so a piece is appended to the longest
+        prefix that an earlier one had in common with it.
+        """
         whole = self.ranks.get(data)
-        return [whole] if whole is not None else self.ids(self.prefixes(data))
+        if whole is not None:
+            return [whole]
+        if len(data) > LONGEST_REMEMBERED:
+            return self.ids(self.prefixes(data))
+        known, shared = self.known, len(data)
+        while shared and data[:shared] not in known:
+            shared -= 1
+        last = known[data[:shared]][:shared] if shared else []
+        self._extend(data, last, len(data))
+        if len(known) >= MOST_PREFIXES:
+            known.clear()
+        for end in range(shared + 1, len(data) + 1):
+            known[data[:end]] = last
+        return self.ids(Prefixes(data, last))
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
