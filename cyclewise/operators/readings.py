@@ -120,20 +120,20 @@ def validate_readings(raw: DataFrame) -> DataFrame:
     )
     # The newest version per engine cycle; a window group holds only the
     # versions of one cycle.
-    newest = F.max(F.struct("received_at", "reading_id")).over(Window.partitionBy(UNIT, CYCLE))
-    superseded = (
-        versions.withColumn("_newest", newest)
-        .where(F.struct("received_at", "reading_id") != F.col("_newest"))
-        .select(*out_cols, F.lit("superseded").alias("reason"))
+    version = F.struct("received_at", "reading_id")
+    newest = F.max(version).over(Window.partitionBy(UNIT, CYCLE))
+    known_split = F.coalesce(F.col("split").isin("train", "test"), F.lit(False))
+    times = {
+        "repeat": F.col("deliveries") - 1,
+        "superseded": (version != F.col("_newest")).cast("long"),
+        "no_sensor_values": F.col("no_values").cast("long"),
+        "bad_key": (F.col(CYCLE).isNull() | (F.col(CYCLE) < 1) | ~known_split).cast("long"),
+    }
+    reasons = F.array(*[F.struct(F.lit(r).alias("reason"), n.alias("times")) for r, n in times.items()])
+    flagged = versions.withColumn("_newest", newest).select(
+        *out_cols, F.inline(F.filter(reasons, lambda r: r["times"] > 0))
     )
-    repeats = replicate(versions.select(*out_cols, "deliveries"), F.col("deliveries") - 1).select(
-        *out_cols, F.lit("repeat").alias("reason")
-    )
-    empty = versions.where("no_values").select(*out_cols, F.lit("no_sensor_values").alias("reason"))
-    bad = versions.where(
-        (F.col(CYCLE) < 1) | F.col(CYCLE).isNull() | ~F.coalesce(F.col("split").isin("train", "test"), F.lit(False))
-    ).select(*out_cols, F.lit("bad_key").alias("reason"))
-    return repeats.unionByName(superseded).unionByName(empty).unionByName(bad)
+    return replicate(flagged, F.col("times")).select(*out_cols, "reason")
 
 
 def clean_readings(raw: DataFrame) -> DataFrame:

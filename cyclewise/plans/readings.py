@@ -126,23 +126,25 @@ def feature_pipeline(spark: SparkSession, folder: str, max_rul: int = fe.MAX_RUL
 
 def ingest_pipeline(spark: SparkSession, folder: str, as_of: _dt.datetime | None = None,
                     target: str | None = None, max_rul: int = fe.MAX_RUL) -> DataFrame:
-    """Audit, label and roll the current readings; write one table per split.
+    """Audit, label and roll the current readings; write them by split and fleet.
 
-    The tables get a processing date and are partitioned by fleet; missing
-    values per sensor are counted while writing. Returns both tables read back.
+    The table gets a processing date. Rows and missing values per sensor are
+    counted for each split while writing. Returns the table read back.
     """
     as_of = as_of or _dt.datetime.now(_dt.timezone.utc)
     target = target or new_run_dir(spark, "ingested_readings")
-    table = fe.ingest_table(current(spark, folder), as_of, max_rul)
-    audit = [F.count_if(rd.is_missing(s)).alias(f"{s}_nulls") for s in SENSORS]
-    profiles = []
-    for split in ("train", "test"):
-        observed = sinks.write_table(table.where(F.col("split") == split), f"{target}/{split}", as_of.date(), "fleet", audit)
-        profiles.append({"split": split, **observed})
+    splits = ("train", "test")
+    table = fe.ingest_table(current(spark, folder), as_of, max_rul).where(F.col("split").isin(*splits))
+    counted = {"rows": F.lit(True)} | {f"{s}_nulls": rd.is_missing(s) for s in SENSORS}
+    audit = [
+        F.count_if((F.col("split") == split) & condition).alias(f"{split}_{name}")
+        for split in splits for name, condition in counted.items()
+    ]
+    observed = sinks.write_table(table, f"{target}/readings", as_of.date(), ["split", "fleet"], audit)
+    profiles = [{"split": split} | {name: observed[f"{split}_{name}"] for name in counted} for split in splits]
     spark.createDataFrame(profiles).write.mode("overwrite").json(f"{target}/_audit")
     schema = T.StructType([*table.schema.fields, PROCESSED_DATE])
-    parts = [spark.read.schema(schema).parquet(f"{target}/{split}") for split in ("train", "test")]
-    return parts[0].unionByName(parts[1]).select(*table.columns, "processed_date")
+    return spark.read.schema(schema).parquet(f"{target}/readings").select(*table.columns, "processed_date")
 
 
 def write_processed_table(spark: SparkSession, folder: str, as_of: _dt.date | None = None,

@@ -12,7 +12,7 @@ from pyspark.sql.observation import Observation
 log = logging.getLogger(__name__)
 
 
-def write_table(df: DataFrame, target: str, as_of: _dt.date, partition_by: str | None = None,
+def write_table(df: DataFrame, target: str, as_of: _dt.date, partition_by: str | list[str] | None = None,
                 metrics=()) -> dict:
     """Overwrite ``target`` with ``df`` plus ``processed_date``.
 

@@ -3,8 +3,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from cyclewise.columns import MEASUREMENTS
+from cyclewise.columns import MEASUREMENTS, SENSORS
 from cyclewise.operators import features as fe
 from cyclewise.operators import layout
 from cyclewise.operators import readings as rd
@@ -100,3 +101,23 @@ def test_tiny_chunks_and_buckets_give_the_same_answer(spark, small, monkeypatch,
     got = SPLIT_CASES[name](spark, small).toPandas()
     want = compare.duck(small).execute(oracles.statement(name)).fetchdf()
     assert compare.compare(got, want) is None
+
+
+def test_a_reading_is_flagged_once_per_reason_and_repeat(spark):
+    # made-up readings: (id, engine, cycle, second received, split, sensor value)
+    rows = [
+        (1, 7, 1, 0, "train", 1.0),
+        (2, 7, 1, 5, "train", 1.5),
+        (3, 7, 2, 0, "train", None),
+        (4, 7, 0, 0, "held", None),
+        (5, 7, None, 0, None, 2.0),
+    ]
+    raw = spark.createDataFrame(
+        [rows[i] for i in (0, 0, 0, 1, 2, 3, 3, 4)],
+        "reading_id long, unit_number long, time_cycles int, second long, split string, value double",
+    ).select("*", F.timestamp_seconds("second").alias("received_at"), *[F.col("value").alias(s) for s in SENSORS])
+    found = rd.validate_readings(raw).groupBy("reading_id", "reason").count().collect()
+    assert {(r["reading_id"], r["reason"]): r["count"] for r in found} == {
+        (1, "repeat"): 2, (1, "superseded"): 1, (3, "no_sensor_values"): 1,
+        (4, "repeat"): 1, (4, "no_sensor_values"): 1, (4, "bad_key"): 1, (5, "bad_key"): 1,
+    }
