@@ -3,8 +3,9 @@
 A candidate is a long unbroken string. A window slides over its runs of each
 character class; the counts of its characters, and with them its Shannon
 entropy, change by one character in and one out per step. Windows above the
-class's threshold make a span, unless an allow-list pattern covers the
-candidate.
+class's threshold make a span, unless the allow-list covers them: patterns for
+whole candidates, and for single windows the letter pairs of ordinary words, so
+that a key within a path or an address is found.
 """
 
 from __future__ import annotations
@@ -32,34 +33,55 @@ LEAST = 20
 CANDIDATE = re.compile(r"(?:[A-Za-z0-9+/_=-]{0,19}[^A-Za-z0-9+/_=-]+)*+([A-Za-z0-9+/_=-]{20,}+)")
 WINDOW = 20
 #: Per class: its runs, and the least entropy in bits of a window that counts as random.
-#: A window must also mix letters and digits, which words of any language don't.
-CLASSES = ((re.compile(r"[0-9a-fA-F]{20,}"), 2.9), (re.compile(r"[A-Za-z0-9+/]{20,}"), 3.7))
-DIGITS = frozenset("0123456789")
-LEAST_DIGITS = 3
+CLASSES = (
+    (re.compile(r"[0-9a-fA-F]{20,}"), 2.9),
+    (re.compile(r"[A-Za-z0-9+/]{20,}"), 3.7),
+    (re.compile(r"[A-Za-z0-9_-]{20,}"), 3.7),
+)
 #: Long strings that are public by nature.
 ALLOWED = (
     re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),  # UUIDs
     re.compile(r"[0-9_/=+-]+"),  # numbers, dates, rulers
-    re.compile(r"(?:[A-Za-z]{1,15}[0-9]{0,4}[/_=+-]+)+[A-Za-z]{0,15}[0-9]{0,4}"),  # paths and names made of words
     re.compile(r".*EXAMPLE.*"),  # keys of documentation
 )
+#: Which letters often follow each letter in words of European languages.
+FOLLOWERS = {
+    "a": "bcdefghijlmnopqrstuvy", "b": "aeilorsu", "c": "acehiklortu", "d": "abdehilnorstuw", "e": "abcdefghijklmnopqrstuvwxz",
+    "f": "aefilortu", "g": "aeilnorstu", "h": "abceghiklnoprstuvwz", "i": "abcdefgijlmnopqrstuvz", "j": "aeou", "k": "aeilorstu",
+    "l": "acdeilmorstuy", "m": "abeimopsu", "n": "abcdefghijklmnopqrstuvwz", "o": "abcdefgijlmnopqrstuvw", "p": "aefhiloprstu", "q": "u",
+    "r": "abcdeghiklmnopqrstuvwyz", "s": "abceghijlmopqrstuy", "t": "abceghiklnoprstuvwyz", "u": "abceilmnopqrstvx", "v": "aeio",
+    "w": "aehio", "x": "aceilmopqrtv", "y": "eopst", "z": "aceimu",
+}
+#: A window with fewer other pairs than this is made of words, names or numbers.
+LEAST_ODD = 4
 PLOGP = [0.0] + [n * log2(n) for n in range(1, WINDOW + 2)]
 
 
+def _odd(a: str, b: str) -> bool:
+    """Whether words and numbers seldom have ``b`` after ``a``; neighbours in the alphabet and marks are never odd."""
+    if not (a.isalnum() and b.isalnum()) or ord(b) - ord(a) == 1 or (a.isdigit() and b.isdigit()):
+        return False
+    return b.lower() not in FOLLOWERS.get(a.lower(), "")
+
+
+CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+ODD = frozenset(a + b for a in CHARS for b in CHARS if _odd(a, b))
+
+
 def random_parts(run: str, threshold: float) -> list[tuple[int, int]]:
-    """Start and end of the stretches of ``run`` covered by windows of high entropy."""
+    """Start and end of the stretches of ``run`` covered by windows of high entropy that are not made of words."""
     counts: dict[str, int] = {}
-    total, digits, out = 0.0, 0, []  # total: sum of n log n over the counts
+    total, odd, out = 0.0, 0, []  # total: sum of n log n over the counts
     for end, char in enumerate(run, 1):
         n = counts[char] = counts.get(char, 0) + 1
         total += PLOGP[n] - PLOGP[n - 1]
-        digits += char in DIGITS
+        odd += run[end - 2 : end] in ODD
         if end > WINDOW:
             old = run[end - WINDOW - 1]
             n = counts[old] = counts[old] - 1
             total -= PLOGP[n + 1] - PLOGP[n]
-            digits -= old in DIGITS
-        if end >= WINDOW and LEAST_DIGITS <= digits < WINDOW and PLOGP[WINDOW] - total >= threshold * WINDOW - 1e-9:
+            odd -= run[end - WINDOW - 1 : end - WINDOW + 1] in ODD
+        if end >= WINDOW and odd >= LEAST_ODD and PLOGP[WINDOW] - total >= threshold * WINDOW - 1e-9:
             if out and out[-1][1] >= end - WINDOW:
                 out[-1] = (out[-1][0], end)
             else:

@@ -6,11 +6,13 @@ All addresses, numbers and keys below are made up for the tests.
 import hashlib
 import random
 import re
+import string
 
 import pytest
 
 from cyclewise.llm import personal_data, secret_scan
 
+BASE62 = string.ascii_letters + string.digits
 PIECES = ["a", "b.", "@", "1", "22", "255.", "0.", "4111111111111111", "-", " ", "+", "(", ")", "_", "x.y", "9", "é", "AKIA", "Z9", "deadbeef01", "token", "API_KEY", "=", '"', ":", "/"]
 
 
@@ -100,6 +102,29 @@ def test_random_strings_are_found_and_public_ones_are_not():
         assert secret_scan.find(text)[1] == [], text[:40]
 
 
+@pytest.mark.parametrize("alphabet, length, least", [
+    (BASE62, 20, 0.95), (BASE62, 24, 0.98), (BASE62, 40, 0.99), (BASE62 + "+/", 20, 0.95), (BASE62 + "+/", 40, 0.99),
+    (BASE62 + "-_", 20, 0.95), (BASE62 + "-_", 32, 0.99), (BASE62 + "-_", 43, 0.99), (string.ascii_letters, 24, 0.97), (string.ascii_lowercase, 40, 0.9),
+])
+def test_random_tokens_are_found_without_a_key_word(alphabet, length, least):
+    """Tokens drawn at random for the test, with or without digits."""
+    draw = random.Random(11)
+    texts = ["".join(draw.choices(alphabet, k=length)) for _ in range(2000)]
+    assert sum(any(secret_scan.find(f"see {t} there")) for t in texts) >= least * len(texts)
+
+
+def test_words_and_paths_are_not_random():
+    for text in (
+        "Geschwindigkeitsbegrenzung", "Rechtsschutzversicherungsgesellschaften", "getUserAccountBalanceFromDatabase", "anticonstitutionnellement",
+        "src/main/java/org/apache/commons/lang3/StringUtils", "the-quick-brown-fox-jumps-over-the-lazy-dog", "MAX_CONNECTION_RETRY_TIMEOUT_SECONDS",
+        "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
+    ):
+        assert secret_scan.find(text)[1] == [], text
+    key = "xK9vQ2mLp7RtZ4wBn8YcD3fG"  # made up
+    (_, start, end), = secret_scan.find(f"services/incoming/{key}")[1]
+    assert start <= 18 and end == 18 + len(key)
+
+
 def test_entropy_by_counts_equals_entropy_by_definition():
     from collections import Counter
     from math import log2
@@ -112,7 +137,8 @@ def test_entropy_by_counts_equals_entropy_by_definition():
         for i in range(len(run) - n + 1):
             part = run[i : i + n]
             entropy = -sum(c / n * log2(c / n) for c in Counter(part).values())
-            if entropy >= 2.9 - 1e-9 and secret_scan.LEAST_DIGITS <= len(digits(part)) < n:
+            odd = sum(a + b in secret_scan.ODD for a, b in zip(part, part[1:]))
+            if entropy >= 2.9 - 1e-9 and odd >= secret_scan.LEAST_ODD:
                 covered |= set(range(i, i + n))
         assert {i for a, b in secret_scan.random_parts(run, 2.9) for i in range(a, b)} == covered
 
