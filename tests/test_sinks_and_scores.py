@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cyclewise.columns import READING_COLUMNS
@@ -85,16 +86,50 @@ def test_request_scores_equal_the_network_on_each_tail(spark, small):
 
 
 def test_population_jobs_record_every_trial(spark, small, scratch):
+    from cyclewise.operators.tuning import SearchBudget
     from cyclewise.plans import training
 
-    cands = training.evaluate_candidates(spark, small, population=3, target=f"{scratch}/c").collect()
+    short = SearchBudget(epochs=2, patience=2)
+    cands = training.evaluate_candidates(spark, small, population=3, budget=short, target=f"{scratch}/c").collect()
     assert sorted(r["candidate_id"] for r in cands) == [0, 1, 2]
     assert all(math.isfinite(r["best_val_loss"]) and r["best_val_loss"] >= 0 for r in cands)
-    trials = training.tune_tlbo(spark, small, population=2, iterations=1, target=f"{scratch}/t")
+    trials = training.tune_tlbo(spark, small, population=2, iterations=1, budget=short, target=f"{scratch}/t")
     # initial population, then a teacher and a learner phase per iteration
     assert trials.count() == 2 * (1 + 2 * 1)
 
 
+def test_jobs_search_and_fit_in_full_by_default(spark, small, scratch, monkeypatch):
+    """With a cheap objective in place of the fits: how much each job would fit."""
+    from contextlib import nullcontext
+
+    from cyclewise.plans import training
+
+    epochs = []
+
+    def evaluator(train, val, budget, length):
+        epochs.append(budget.epochs)
+        return lambda population: [p["dropout"] for p in population]
+
+    class Fitted(Exception):
+        pass
+
+    def fit(train, val, cfg):
+        raise Fitted(cfg.epochs)
+
+    monkeypatch.setattr(training, "training_input", lambda *a: nullcontext((None, None)))
+    monkeypatch.setattr(training.tn, "CandidateEvaluator", evaluator)
+    monkeypatch.setattr(training, "fit", fit)
+    assert training.evaluate_candidates(spark, small, target=f"{scratch}/a").count() == 10
+    assert training.tune_tlbo(spark, small, target=f"{scratch}/b").count() == 10 * (1 + 2 * 5)
+    assert training.tune_pso(spark, small, target=f"{scratch}/c").count() == 10 * (1 + 5)
+    phases = {r["phase"]: r["trials"] for r in training.tune_sequential(spark, small, target=f"{scratch}/d").collect()}
+    assert phases == {"TLBO": 110, "PSO": 60}
+    for job in (training.train_and_evaluate, training.write_run_summary):
+        with pytest.raises(Fitted, match="^50$"):
+            job(spark, small)
+    assert epochs == [10] * 5
+
+
 def test_partition_values_keep_their_type(spark, scratch):
     from cyclewise.plans import readings as jobs
 
