@@ -45,6 +45,7 @@ class SortedProjections:
     """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, longest: float, keep: int, seed: int = 5):
+        self.keep = keep
         order = np.argsort(ids, kind="stable")
         ids, vectors = ids[order], vectors[order]
         # copies are indexed once; of each, only the ``keep`` smallest ids can be among so many neighbours
@@ -78,7 +79,7 @@ class SortedProjections:
         units = queries / np.linalg.norm(queries, axis=1, keepdims=True)
         values = np.column_stack([units, np.zeros(len(units))]) @ self.directions
         n, size = self.ranks.shape[1], len(self.ranks)
-        need = min(n, math.ceil(VERIFY * n) + max(map(len, self.ids), default=0))
+        need = min(n, math.ceil(VERIFY * n) + self.keep)
         for first in range(0, len(queries), TOGETHER):
             waiting, width = np.arange(first, min(first + TOGETHER, len(queries))), WIDTH
             while len(waiting):

@@ -1,6 +1,7 @@
 """Nearest neighbours against brute force."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cyclewise.llm import neighbours
@@ -38,6 +39,13 @@ def test_recall_on_embeddings(spark, medium):
     assert recall(spark, rows) >= 0.9
 
 
+@pytest.mark.parametrize("n", [10, 30, 150])
+def test_small_tables_give_all_neighbours_asked_for(spark, n):
+    """``recall`` checks that every query gets 20 neighbours, or all others if there are fewer."""
+    vectors = np.random.default_rng(n).normal(size=(n, 16))
+    assert recall(spark, dict(enumerate(vectors.tolist()))) >= 0.9
+
+
 def test_few_and_invalid_vectors(spark):
     rows = [
         (0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, None), (3, [0.0, 0.0]), (4, [None, 1.0]), (5, [float("nan"), 1.0]), (6, [float("inf"), 1.0]),
