@@ -28,10 +28,14 @@ LONGEST = 50_000
 #: A document is kept if it is at least this likely to be good.
 LEAST = 0.5
 UPPER, LOWER, HIGH = slice(65, 91), slice(97, 123), slice(128, 256)
+#: Bytes that continue a character in UTF-8.
+INNER = slice(128, 192)
 SYMBOLS = np.frombuffer(b"#$%&*+<=>@[]^_`{|}~\\", np.uint8)
 WORD_BYTES = bytes(b for b in range(256) if b >= 128 or chr(b).isalnum())
 PLAIN_MARKS = frozenset([b".", b",", b";", b":", b"!", b"?", b"'", b'"', b"-", b"(", b")", b").", b"),", b'."', b'",', b'""'])
 DOUBLED = re.compile(rb"([!-/:-@\[-`{-~])\1")
+#: Characters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Chinese and Japanese.
+UNSPACED = re.compile(rb"\xe0[\xb8-\xbb]|\xe1[\x80-\x82\x9e\x9f]|\xe2[\xba-\xbf]|[\xe3-\xe9]|\xf0[\xa0-\xb3]")
 #: Words among which different ones are counted.
 STRETCH = 50
 
@@ -47,7 +51,8 @@ def votes(text: bytes | None) -> tuple[int, ...]:
         return (ABSTAIN,) * len(LABELLERS)
     counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     upper, lower = int(counts[UPPER].sum()), int(counts[LOWER].sum() + counts[HIGH].sum() // 2)
-    n, chars = len(words), sum(map(len, words))
+    n, chars = len(words), sum(map(len, words)) - int(counts[INNER].sum())
+    unspaced = len(UNSPACED.findall(text)) if counts[0xE0:0xF1].any() else 0
     marks = text.translate(None, WORD_BYTES).split()
     odd = sum(m not in PLAIN_MARKS for m in marks)
     doubled = len(DOUBLED.findall(b" ".join(marks)))
@@ -62,15 +67,17 @@ def votes(text: bytes | None) -> tuple[int, ...]:
         _vote(again / n, 0.05, 0.15),
         _vote(echoes / n, 0.06, 0.15),
         _vote(1 - different / n, 0.4, 0.5) if n >= STRETCH else ABSTAIN,
-        GOOD if 3 <= chars / n <= 12 else BAD if not 2 <= chars / n <= 25 else ABSTAIN,
+        ABSTAIN if 2 * unspaced > chars else GOOD if 3 <= chars / n <= 12 else BAD if not 2 <= chars / n <= 25 else ABSTAIN,
     )
 
 
 class VoteModel:
     """Chances of being good by combination of votes.
 
-    ``rates[class, labeller, vote]`` is how often a labeller gives a vote on
-    bad (0) and good (1) texts; ``accuracies`` sums that up per labeller.
+    ``rates[class, labeller, vote]`` is how often a labeller that votes gives
+    a vote on bad (0) and good (1) texts; ``accuracies`` sums that up per
+    labeller. Abstaining tells nothing, or else texts of a script that some
+    labellers can't measure would pass for a class of their own.
     """
 
     def __init__(self, combinations: list[tuple[int, ...]], counts: list[int], rounds: int = 50):
@@ -83,7 +90,8 @@ class VoteModel:
             share = np.stack([1 - good, good]) * weight
             prior = (share.sum(axis=1) + 1) / (weight.sum() + 2)
             rates = np.einsum("kp,pjv->kjv", share, votes_of) + 0.1
-            rates /= rates.sum(axis=2, keepdims=True)
+            rates /= rates[:, :, [0, 2]].sum(axis=2, keepdims=True)
+            rates[:, :, 1] = 1
             fit = np.log(prior)[:, None] + np.einsum("pjv,kjv->kp", votes_of, np.log(rates))
             good = np.exp(fit[1] - np.logaddexp(fit[0], fit[1]))
         self.prior, self.rates = prior, rates

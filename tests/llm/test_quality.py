@@ -60,6 +60,38 @@ def test_quality_agrees_with_labels_it_never_saw(spark, medium):
     assert sum(good) >= 0.99 * len(good) and sum(bad) <= 0.1 * len(bad)
 
 
+#: Clean sentences, made up for the test.
+UNSPACED = {
+    "。": ["春天来了", "孩子们在公园里跑步", "老师给学生讲了一个故事", "我们明天去北京看朋友", "图书馆里有许多新书", "火车在下午三点到达", "昨天晚上下了一场大雨", "科学家发现了一种新的植物"],
+    "": ["เด็กเล่นในสวน", "วันนี้อากาศดีมาก", "ครูสอนนักเรียนที่โรงเรียน", "เราไปตลาดตอนเช้า", "แม่ทำอาหารอร่อย", "รถไฟมาถึงตอนบ่าย", "เขาอ่านหนังสือทุกวัน", "ฝนตกหนักเมื่อคืน"],
+}
+
+
+@pytest.mark.parametrize("share", [0.02, 0.3, 0.8])
+def test_clean_texts_without_spaces_are_good(spark, medium, share):
+    draw = random.Random(12)
+    docs = load(spark, medium, "documents").select("doc_id", "text")
+    n = int(docs.count() * share / (1 - share))
+    clean = []
+    for i in range(n):
+        mark, sentences = draw.choice(list(UNSPACED.items()))
+        lines = ["".join(s + mark for s in draw.sample(sentences, 4)) for _ in range(draw.randint(3, 30))]
+        clean.append((-1 - i, "\n".join(lines)))
+    scored = quality.quality(docs.union(spark.createDataFrame(clean, docs.schema))).cache()
+    new = [r["label_chance"] > 0.5 and r["kept"] for r in scored.where("doc_id < 0").collect()]
+    assert len(new) == n and sum(new) >= 0.95 * n
+    known = scored.join(load(spark, medium, "labels").where("quality is not null"), "doc_id").collect()
+    right = [(r["label_chance"] > 0.5) == (r["quality"] == 1) for r in known]
+    assert sum(right) >= 0.97 * len(right)
+
+
+def test_words_are_measured_in_characters():
+    word_length = quality.LABELLERS.index("word_length")
+    assert quality.votes("достопримечательность предпринимательство".encode())[word_length] == quality.ABSTAIN
+    assert quality.votes("собака бежит домой".encode())[word_length] == quality.GOOD
+    assert quality.votes(("x" * 40).encode())[word_length] == quality.BAD
+
+
 def test_languages_of_held_out_documents(spark, medium):
     docs = load(spark, medium, "documents")
     out = language.languages(docs).join(docs, "doc_id").where("held_out and lang is not null").collect()
