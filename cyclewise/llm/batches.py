@@ -1,4 +1,4 @@
-"""Run a function over the texts of a DataFrame in Arrow batches."""
+"""Run a function over the texts of a DataFrame in Arrow batches, and bound what is drawn from it for fitting."""
 
 from __future__ import annotations
 
@@ -48,3 +48,11 @@ def with_columns(
                 yield pa.RecordBatch.from_arrays([part.column(i) for i in range(n_kept)] + values, names=types.names)
 
     return chosen.mapInArrow(run, schema)
+
+
+def bounded(drawn: DataFrame, most: int) -> DataFrame:
+    """The distinct rows of a fitting sample, and of more than ``most`` the first in order of their columns.
+
+    The driver can hold the result however often a row is repeated.
+    """
+    return drawn.distinct().orderBy(*drawn.columns).limit(most)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cyclewise.llm import hashed
-from cyclewise.llm.batches import with_columns
+from cyclewise.llm.batches import bounded, with_columns
 
 UNKNOWN = "und"
 #: A text is accepted if its language is more likely right than wrong.
@@ -54,16 +54,17 @@ class LanguageModel:
 def train(df: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang") -> LanguageModel:
     """Fit the model to a sample of the rows that have a text and a language.
 
-    Rows are drawn by a hash of their key, with a chance that gives every
+    Rows are drawn by a hash of key and text, with a chance that gives every
     language about ``PER_LANGUAGE`` of them. Without such rows the model
     knows no language and rejects every text.
     """
     usable = df.where(F.col(language).isNotNull() & F.length(text).between(1, LONGEST))
-    labelled = usable.select(F.col(language).alias("lang"), F.col(text).alias("text"), F.xxhash64(key).alias("draw"))
+    labelled = usable.select(F.col(language).alias("lang"), F.col(text).alias("text"), F.xxhash64(key, text).alias("draw"))
     counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES)
     chance = F.pmod("draw", F.lit(1 << 30)) / F.lit(float(1 << 30))
     drawn = labelled.join(F.broadcast(counts), "lang").where(chance < F.lit(PER_LANGUAGE) / F.col("count"))
-    rows = sorted((r["draw"], r["lang"], r["text"]) for r in drawn.select("draw", "lang", "text").toLocalIterator())
+    drawn = bounded(drawn.select("draw", "lang", "text"), 2 * PER_LANGUAGE * LANGUAGES)
+    rows = sorted((r["draw"], r["lang"], r["text"]) for r in drawn.toLocalIterator())
     rows = [(lang, t.encode().lower()) for _, lang, t in rows if has_letter(t.encode())]
     rows += [(lang, hashed.middle_line(t)) for lang, t in rows]
     languages = sorted({lang for lang, _ in rows})

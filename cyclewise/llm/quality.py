@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cyclewise.llm import hashed
-from cyclewise.llm.batches import with_columns
+from cyclewise.llm.batches import bounded, with_columns
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 LABELLERS = ("letter_case", "symbols", "odd_words", "doubled_marks", "repeats", "echoes", "variety", "word_length")
@@ -122,15 +122,16 @@ class QualityModel:
 
 
 def train(df: DataFrame, key: str = "doc_id", text: str = "text") -> QualityModel:
-    """Fit the vote model to the votes on all rows and the scorer to a sample drawn by a hash of the key."""
+    """Fit the vote model to the votes on all rows and the scorer to a sample drawn by a hash of key and text."""
     field = [T.StructField("votes", T.ArrayType(T.ByteType()))]
     voted = with_columns(df, lambda: lambda texts: [[list(votes(t)) for t in texts]], field, text, [], as_bytes=True)
     seen = voted.groupBy("votes").count().collect()  # at most 3 to the power of the labellers
     voters = VoteModel([tuple(r["votes"]) for r in seen], [r["count"] for r in seen])
-    chance = F.pmod(F.xxhash64(key), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    chance = F.pmod("draw", F.lit(1 << 30)) / F.lit(float(1 << 30))
     share = SAMPLE / max(1, sum(r["count"] for r in seen))
-    drawn = df.where((chance < share) & F.length(text).between(1, LONGEST))
-    rows = sorted((r["draw"], r["text"].encode()) for r in drawn.select(F.xxhash64(key).alias("draw"), F.col(text).alias("text")).toLocalIterator())
+    usable = df.where(F.length(text).between(1, LONGEST)).select(F.xxhash64(key, text).alias("draw"), F.col(text).alias("text"))
+    drawn = bounded(usable.where(chance < share), 2 * SAMPLE)
+    rows = sorted((r["draw"], r["text"].encode()) for r in drawn.toLocalIterator())
     texts = [t for _, t in rows if not t.isspace()]
     if not texts:
         return QualityModel(voters, None)

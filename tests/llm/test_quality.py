@@ -85,6 +85,19 @@ def test_clean_texts_without_spaces_are_good(spark, medium, share):
     assert sum(right) >= 0.97 * len(right)
 
 
+@pytest.mark.parametrize("module", [quality, language])
+def test_samples_are_bounded_without_ids(spark, monkeypatch, module):
+    """Rows without an id are drawn like others, and many copies of one row count once."""
+    monkeypatch.setattr(quality, "SAMPLE", 50)
+    monkeypatch.setattr(language, "PER_LANGUAGE", 50)
+    fitted = []
+    fit = module.hashed.fit
+    monkeypatch.setattr(module.hashed, "fit", lambda texts, targets: fitted.append(len(texts)) or fit(texts, targets))
+    texts = [f"number {i} of many plain sentences" for i in range(2000)] + ["the same sentence again"] * 500
+    module.train(spark.createDataFrame([(None, t, "en") for t in texts], "doc_id long, text string, lang string"))
+    assert 2 * 20 <= fitted[0] <= 2 * 100  # each text and one line of it
+
+
 def test_words_are_measured_in_characters():
     word_length = quality.LABELLERS.index("word_length")
     assert quality.votes("достопримечательность предпринимательство".encode())[word_length] == quality.ABSTAIN
