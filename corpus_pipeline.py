@@ -29,10 +29,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near-identical documents, keep the one with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Of near-identical documents, keep the one with the smallest id.
+
+    Exactly one row of a group stays: one without an id only if none has any,
+    and one of those that share the smallest id.
+    """
+    path = f"{new_run_dir(spark, 'numbered')}/documents"
+    number = F.monotonically_increasing_id().alias("number")
+    # written, as numbers can differ when rows are computed again
+    docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", number)).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    groups = simhash.near_duplicates(numbered, key="_row")
+    first = groups.where(F.col("_row.number") == F.col("component_id.number")).select(F.col("_row.number").alias("_first"))
+    return numbered.join(first, F.col("_row.number") == F.col("_first"), "left_semi").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -66,6 +66,23 @@ def test_odd_rows(odd_docs, no_docs):
     assert jobs.packed_sequences(no_docs).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark, small):
+    import corpus_pipeline
+
+    text = "the ship left the harbour at dawn with forty sailors and a cargo of salt for the northern islands"
+    rows = [(None, "a text of its own without an id"), (None, text), (7, text), (7, text), (9, text), (None, "two copies"), (None, "two copies"), (3, "another one")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, small).collect()
+    assert sorted((r["text"], r["doc_id"]) for r in kept) == sorted({(rows[0][1], None), (text, 7), ("two copies", None), ("another one", 3)})
+
+
+def test_odd_rows_keep_one_of_each_text(spark, small, odd_docs):
+    import corpus_pipeline
+
+    kept = [r["text"] for r in corpus_pipeline.keep_one_of_each_group(spark, odd_docs, small).collect()]
+    assert "no id here" in kept and len(kept) == len(set(kept))
+
+
 def test_pipeline_keeps_clean_documents_once(spark, small, odd_docs, no_docs):
     import corpus_pipeline
 
