@@ -12,7 +12,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cyclewise.session import checkpoint
+
 KEY_BUCKET = 1 << 16
+#: Bits of ``monotonically_increasing_id`` that number the rows of a partition.
+ROW_BITS = 33
+
+
+def numbered(df: DataFrame, *order: Column, name: str = "position") -> DataFrame:
+    """Add each row's 1-based position in the order of the columns ``order``.
+
+    Rows are cut into ranges of that order and sorted within them; a row's
+    position is its place in its range plus the sizes of the ranges before.
+    No task holds more than its range, whatever the values are. ``order``
+    should tell rows apart: rows that it finds equal share a range and come in
+    no set order. ``df`` and its sorted form are written to the checkpoint
+    folder, as the ranges are drawn from a sample and must not change later.
+    """
+    rows = checkpoint(df).repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = checkpoint(rows).withColumn("_at", F.monotonically_increasing_id())
+    placed = placed.select(*df.columns, F.shiftright("_at", ROW_BITS).alias("_range"),
+                           F.col("_at").bitwiseAND(F.lit((1 << ROW_BITS) - 1)).alias("_place"))
+    before, offsets = 0, []
+    for r in placed.groupBy("_range").count().orderBy("_range").collect():  # one row per partition
+        offsets.append((r["_range"], before))
+        before += r["count"]
+    ranges = df.sparkSession.createDataFrame(offsets, "_range long, _before long")
+    return placed.join(F.broadcast(ranges), "_range").select(
+        *df.columns, (F.col("_before") + F.col("_place") + 1).alias(name))
 
 
 def _bucket(key: str, width: int) -> Column:
