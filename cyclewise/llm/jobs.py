@@ -1,7 +1,7 @@
 """Jobs over a folder of tables: each applies one operator to all rows of one table.
 
-``documents`` has doc_id, text, lang and source; ``embeddings`` has vec_id and
-embedding. Files of tokenizers are read from the folder that the environment
+``documents`` has doc_id, text, lang and source, ``benchmark`` has text,
+``pages`` has page_id and url, ``embeddings`` has vec_id and embedding. Files of tokenizers are read from the folder that the environment
 variable TOKENIZER_DIR names on every executor.
 """
 
@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclewise.llm import bpe, language, neighbours, packing, personal_data, quality, repetition, secret_scan, simhash, token_files
+from cyclewise.llm import (
+    bpe, divergence, importance, language, neighbours, packing, personal_data, quality, repetition, secret_scan, simhash,
+    token_files, url_filter,
+)
 from cyclewise.session import new_run_dir
 from cyclewise.sources.tables import load
 
@@ -19,6 +22,11 @@ RANKS = "$TOKENIZER_DIR/byte_bpe_50k.tiktoken"
 END_OF_DOCUMENT = 2
 #: Characters per training sequence, about a thousand tokens.
 SEQUENCE = 4096
+#: Hosts and paths of pages to leave out or to keep whatever else is known of them.
+URL_RULES = [
+    (url_filter.BLOCK, "net/"), (url_filter.ALLOW, "example.net/en/"),
+    (url_filter.BLOCK, "example.com/de/"), (url_filter.ALLOW, "org/fr/"),
+]
 
 
 def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,3 +84,18 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 def measure_repetition(spark: SparkSession, folder: str) -> DataFrame:
     """How repetitive each document is, and whether to keep it."""
     return repetition.repetition(load(spark, folder, "documents"))
+
+
+def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep each page, by its URL."""
+    return url_filter.judged(load(spark, folder, "pages"), URL_RULES)
+
+
+def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the words that set each apart."""
+    return divergence.divergence(load(spark, folder, "documents"))
+
+
+def draw_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, those most like the texts of ``benchmark`` preferred."""
+    return importance.resampled(load(spark, folder, "documents"), load(spark, folder, "benchmark"))
