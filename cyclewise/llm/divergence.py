@@ -2,20 +2,20 @@
 
 Texts are cut at white space into chunks, which repeat far more than texts do.
 Each task counts the chunks of its documents; each distinct chunk is then cut
-into terms once, and its terms are joined back to the counts.
+into terms once. Chunks whose terms are too rare to matter are left out before
+the terms of the others are joined back to the counts.
 
 All shares are whole numbers out of ``SHARES``, so that results are exact.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,90 +24,106 @@ from cyclewise.session import new_run_dir
 
 #: A term is a run of letters A-Z and of all characters outside ASCII.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+NO_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
 SHARES = 1_000_000_000
-#: Bytes of counted chunks that a task holds before it hands them on.
-HELD = 1 << 26
+#: Bytes of texts whose chunks are counted together.
+AT_ONCE = 1 << 24
+#: Bytes of the longest chunk that may hold several terms.
+LONGEST = 1000
 #: Sources and terms that are compared at once.
 TILE, STRIPE = 256, 4096
+#: How often a source has a chunk, and some of its documents that have it.
 COUNTED = "lang string, source string, chunk string, n long, docs array<long>"
 
 
-def _rows(counts: dict, documents: dict) -> Iterator[tuple]:
-    for (lang, source), chunks in counts.items():
-        yield lang, source, None, 0, None  # a source without chunks counts too
-        for chunk, n in chunks.items():
-            yield lang, source, chunk, n, None
-    for lang, chunks in documents.items():
-        for chunk, docs in chunks.items():
-            yield lang, None, chunk, 0, docs
+def runs(*columns: np.ndarray) -> np.ndarray:
+    """Where runs of equal values begin."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return np.flatnonzero(new)
 
 
-def count_chunks(least: int):
-    """Task body: from lang, source and text to rows of ``COUNTED``.
+def chunks_of(texts: pa.Table, number: int, least: int) -> pa.RecordBatch:
+    """From lang, source and text to rows of ``COUNTED``; documents are numbered from ``number``.
 
-    A row with a source tells how often it has the chunk. A row without one
-    lists documents of the language with the chunk: all, or ``least`` of them.
+    Up to ``least`` documents are listed: whether more have the chunk doesn't matter.
     """
-    types = [pa.string(), pa.string(), pa.binary(), pa.int64(), pa.list_(pa.int64())]
+    texts = texts.sort_by([("lang", "ascending"), ("source", "ascending")]).combine_chunks()
+    lang, source, text = (texts.column(i).combine_chunks() for i in range(3))
+    of_source = np.zeros(len(texts), np.int64)
+    of_source[runs(*(c.dictionary_encode().indices.to_numpy() for c in (lang, source)))[1:]] = 1
+    of_source = np.cumsum(of_source)
+    words = pc.ascii_split_whitespace(text)
+    if (pc.max(pc.binary_length(words.flatten())).as_py() or 0) > LONGEST:
+        words = pc.ascii_split_whitespace(pc.replace_substring_regex(text, NO_TERM, " "))
+    doc = np.repeat(np.arange(len(texts)), pc.list_value_length(words))
+    words = words.flatten().dictionary_encode()
+    chunk = words.indices.to_numpy()
+    order = np.argsort(chunk, kind="stable")
+    chunk, doc = chunk[order], doc[order]
+    in_doc = runs(chunk, doc)
+    n = np.diff(in_doc, append=len(doc))
+    chunk, doc = chunk[in_doc], doc[in_doc]
+    row = runs(chunk, of_source[doc])
+    docs = np.diff(row, append=len(doc))
+    listed = np.arange(len(doc)) - np.repeat(row, docs) < least
+    ends = np.cumsum(np.minimum(docs, least), dtype=np.int32)
+    return pa.RecordBatch.from_arrays([
+        lang.take(doc[row]), source.take(doc[row]), words.dictionary.take(chunk[row]),
+        np.add.reduceat(n, row) if len(row) else n, pa.ListArray.from_arrays(np.insert(ends, 0, 0), number + doc[listed]),
+    ], ["lang", "source", "chunk", "n", "docs"])
+
 
-    def handed_on(counts: dict, documents: dict) -> Iterator[pa.RecordBatch]:
-        rows = _rows(counts, documents)
-        while some := list(islice(rows, 50_000)):
-            columns = [pa.array(c, t) for c, t in zip(zip(*some), types)]
-            columns[2] = columns[2].cast(pa.string())
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "chunk", "n", "docs"])
+def count_chunks(least: int):
+    """Task body of ``chunks_of``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        document = TaskContext.get().partitionId() << 33
-        counts, documents, held = {}, {}, 0
-        for lang, source, text in chain.from_iterable(
-            zip(b.column(0).to_pylist(), b.column(1).to_pylist(), (t.as_py() for t in b.column(2).cast(pa.binary()))) for b in batches
-        ):
-            document += 1
-            of_source = counts.setdefault((lang, source), {})
-            of_lang = documents.setdefault(lang, {})
-            for chunk, n in Counter(text.split()).items():
-                before = of_source.get(chunk)
-                if before is None:
-                    of_source[chunk] = n
-                    held += len(chunk) + 100
-                else:
-                    of_source[chunk] = before + n
-                docs = of_lang.get(chunk)
-                if docs is None:
-                    of_lang[chunk] = [document]
-                elif len(docs) < least:
-                    docs.append(document)
-            if held > HELD:
-                yield from handed_on(counts, documents)
-                counts, documents, held = {}, {}, 0
-        yield from handed_on(counts, documents)
+        number = TaskContext.get().partitionId() << 33
+        waiting, size = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            size += batch.nbytes
+            if size >= AT_ONCE:
+                yield chunks_of(pa.Table.from_batches(waiting), number, least)
+                number += sum(map(len, waiting))
+                waiting, size = [], 0
+        if waiting:
+            yield chunks_of(pa.Table.from_batches(waiting), number, least)
 
     return count
 
 
-def term_counts(docs: DataFrame, folder: str, least: int = LEAST_DOCUMENTS) -> tuple[DataFrame, DataFrame]:
-    """The sources (lang, source), and how often each uses the terms of at least ``least`` documents of its language.
+def term_counts(texts: DataFrame, folder: str, least: int = LEAST_DOCUMENTS) -> DataFrame:
+    """How often each source uses the terms of at least ``least`` documents of its language.
 
-    Both are written to ``folder``.
+    ``texts`` has lang, source and text without nulls. Intermediate tables and
+    the result (lang, source, term, n) are written to ``folder``.
     """
-    spark = docs.sparkSession
-    texts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    texts.mapInArrow(count_chunks(least), COUNTED).write.parquet(f"{folder}/chunks")
-    counted = spark.read.schema(COUNTED).parquet(f"{folder}/chunks")
+    spark = texts.sparkSession
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    counted = stored(texts.select("lang", "source", "text").mapInArrow(count_chunks(least), COUNTED), "chunks")
+    # documents are listed up to ``least``, so these sums reach it exactly if the true numbers do
+    chunks = counted.groupBy("lang", "chunk").agg(F.sum(F.size("docs")).alias("docs"))
+    chunks = chunks.groupBy("chunk").agg(F.collect_list(F.struct("lang", "docs")).alias("langs"))
     terms = F.regexp_extract_all(F.translate("chunk", UPPER, UPPER.lower()), F.lit(TERM), F.lit(0))
-    terms = counted.select("chunk").distinct().select("chunk", F.explode(terms).alias("term"))
-    terms = terms.groupBy("chunk", "term").agg(F.count(F.lit(1)).alias("times"))
-    found = counted.join(terms, "chunk")
-    used = found.where("source is not null").groupBy("lang", "source", "term").agg(F.sum(F.col("n") * F.col("times")).alias("n"))
-    holders = found.where("source is null").select("lang", "term", F.explode("docs").alias("doc")).distinct()
-    kept = holders.groupBy("lang", "term").agg(F.count(F.lit(1)).alias("docs")).where(F.col("docs") >= least)
-    used.join(kept, ["lang", "term"], "left_semi").write.parquet(f"{folder}/terms")
-    sources = counted.where("source is not null").select("lang", "source").distinct()
-    return sources, spark.read.schema("lang string, term string, source string, n long").parquet(f"{folder}/terms")
+    times = F.transform(F.array_distinct("terms"), lambda t: F.struct(t.alias("term"), F.size(F.filter("terms", lambda u: u == t)).alias("times")))
+    terms = chunks.withColumn("terms", terms).select("chunk", "langs", F.explode(times).alias("t")).select("chunk", F.inline("langs"), "t.*")
+    of_term = Window.partitionBy("lang", "term")
+    terms = terms.withColumn("most", F.sum("docs").over(of_term)).withColumn("sure", F.max("docs").over(of_term) >= least)
+    terms = stored(terms.where(F.col("most") >= least).select("lang", "chunk", "term", "times", "sure"), "terms_of_chunks")
+    found = counted.join(terms, ["lang", "chunk"])
+    # a document may hold several chunks with one term
+    unsure = found.where("not sure").select("lang", "term", F.explode("docs").alias("doc")).distinct()
+    rare = unsure.groupBy("lang", "term").agg(F.count(F.lit(1)).alias("docs")).where(F.col("docs") < least)
+    used = found.groupBy("lang", "source", "term").agg(F.sum(F.col("n") * F.col("times")).alias("n"))
+    return stored(used.join(rare, ["lang", "term"], "left_anti"), "terms")
 
 
 def share(n: Column | int, total: str, terms: str) -> Column:
@@ -159,7 +175,9 @@ def divergence(docs: DataFrame, least: int = LEAST_DOCUMENTS, top: int = TOP_TER
     - ``term``: item is one of the ``top`` terms that the source uses more than
       the language does, value its difference from the language.
     """
-    sources, used = term_counts(docs, new_run_dir(docs.sparkSession, "divergence"), least)
+    texts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
+    sources = texts.select("lang", "source").distinct()
+    used = term_counts(texts, new_run_dir(docs.sparkSession, "divergence"), least)
     of_term = Window.partitionBy("lang", "term")
     by_lang = used.groupBy("lang", "term").agg(F.sum("n").alias("n")).groupBy("lang").agg(
         F.count(F.lit(1)).alias("terms"), F.sum("n").alias("lang_total"))

@@ -35,7 +35,7 @@ def mixed(spark):
         source = "one" if lang == "b" else rng.choice([None, *"stuvwxyz"])
         text = rng.choice([None, "", "  "]) if i % 20 == 0 else " ".join(rng.choices(words, weights=range(1, 31), k=rng.randint(1, 30)))
         rows.append((text, lang, source, i))
-    rows += [("rare", "c", "p", 1), ("words", "c", "q", 2), (None, "a", "silent", 3)]
+    rows += [("ka-Mi." * 50_000, "a", "s", 0), ("rare", "c", "p", 1), ("words", "c", "q", 2), (None, "a", "silent", 3)]
     return spark.createDataFrame(rows, "text string, lang string, source string, Term int").repartition(6)
 
 
@@ -47,8 +47,8 @@ def test_equals_statement(mixed, odd_docs, no_docs):
     assert check(no_docs) == []
 
 
-def test_small_tiles_and_early_hand_over_change_nothing(mixed, monkeypatch):
+def test_small_tiles_and_parts_change_nothing(mixed, monkeypatch):
     monkeypatch.setattr(divergence, "TILE", 3)
     monkeypatch.setattr(divergence, "STRIPE", 2)
-    monkeypatch.setattr(divergence, "HELD", 500)
+    monkeypatch.setattr(divergence, "AT_ONCE", 500)
     check(mixed)
