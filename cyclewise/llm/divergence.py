@@ -10,6 +10,7 @@ All shares are whole numbers out of ``SHARES``, so that results are exact.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,8 +25,7 @@ from cyclewise.session import new_run_dir
 
 #: A term is a run of letters A-Z and of all characters outside ASCII.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-NO_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+MARKS = "".join(chr(c) for c in range(128) if not chr(c).isalpha())
 LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
 SHARES = 1_000_000_000
@@ -35,8 +35,8 @@ AT_ONCE = 1 << 24
 LONGEST = 1000
 #: Sources and terms that are compared at once.
 TILE, STRIPE = 256, 4096
-#: How often a source has a chunk, and some of its documents that have it.
-COUNTED = "lang string, source string, chunk string, n long, docs array<long>"
+#: A chunk in some texts of a language: how often each source has it, and up to so many of the documents that have it.
+COUNTED = "lang string, chunk string, uses array<struct<source:string,n:long>>, listed int, docs array<long>"
 
 
 def runs(*columns: np.ndarray) -> np.ndarray:
@@ -46,35 +46,41 @@ def runs(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
+def lists(starts: np.ndarray, values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(starts, len(values)).astype(np.int32), values)
+
+
 def chunks_of(texts: pa.Table, number: int, least: int) -> pa.RecordBatch:
     """From lang, source and text to rows of ``COUNTED``; documents are numbered from ``number``.
 
-    Up to ``least`` documents are listed: whether more have the chunk doesn't matter.
+    Chunks are in lower case and without digits and marks around them. Up to
+    ``least`` documents are listed: whether more have the chunk doesn't matter.
     """
-    texts = texts.sort_by([("lang", "ascending"), ("source", "ascending")]).combine_chunks()
-    lang, source, text = (texts.column(i).combine_chunks() for i in range(3))
-    of_source = np.zeros(len(texts), np.int64)
-    of_source[runs(*(c.dictionary_encode().indices.to_numpy() for c in (lang, source)))[1:]] = 1
-    of_source = np.cumsum(of_source)
+    texts = texts.sort_by([("lang", "ascending"), ("source", "ascending")])
+    lang, source, text = (column.combine_chunks() for column in texts.columns)
+    of_lang, of_source = (c.dictionary_encode().indices.to_numpy() for c in (lang, source))
     words = pc.ascii_split_whitespace(text)
     if (pc.max(pc.binary_length(words.flatten())).as_py() or 0) > LONGEST:
-        words = pc.ascii_split_whitespace(pc.replace_substring_regex(text, NO_TERM, " "))
+        words = pc.ascii_split_whitespace(pc.replace_substring_regex(text, f"[{re.escape(MARKS)}]+", " "))
     doc = np.repeat(np.arange(len(texts)), pc.list_value_length(words))
     words = words.flatten().dictionary_encode()
-    chunk = words.indices.to_numpy()
+    plain = pc.utf8_trim(pc.ascii_lower(words.dictionary), MARKS).dictionary_encode()
+    chunk = plain.indices.to_numpy()[words.indices.to_numpy()]
     order = np.argsort(chunk, kind="stable")
     chunk, doc = chunk[order], doc[order]
+    in_source = runs(chunk, of_lang[doc], of_source[doc])
+    n = np.diff(in_source, append=len(doc))
     in_doc = runs(chunk, doc)
-    n = np.diff(in_doc, append=len(doc))
-    chunk, doc = chunk[in_doc], doc[in_doc]
-    row = runs(chunk, of_source[doc])
-    docs = np.diff(row, append=len(doc))
-    listed = np.arange(len(doc)) - np.repeat(row, docs) < least
-    ends = np.cumsum(np.minimum(docs, least), dtype=np.int32)
+    row = runs(chunk[in_doc], of_lang[doc[in_doc]])
+    listed = np.arange(len(in_doc)) - np.repeat(row, np.diff(row, append=len(in_doc))) < least
+    listed_before = np.cumsum(listed) - listed
+    uses = pa.StructArray.from_arrays([source.take(pa.array(doc[in_source])), pa.array(n)], ["source", "n"])
+    docs = lists(listed_before[row], pa.array(number + doc[in_doc[listed]]))
+    row = in_doc[row]
     return pa.RecordBatch.from_arrays([
-        lang.take(doc[row]), source.take(doc[row]), words.dictionary.take(chunk[row]),
-        np.add.reduceat(n, row) if len(row) else n, pa.ListArray.from_arrays(np.insert(ends, 0, 0), number + doc[listed]),
-    ], ["lang", "source", "chunk", "n", "docs"])
+        lang.take(pa.array(doc[row])), plain.dictionary.take(pa.array(chunk[row])),
+        lists(np.searchsorted(in_source, row), uses), docs.value_lengths(), docs,
+    ], ["lang", "chunk", "uses", "listed", "docs"])
 
 
 def count_chunks(least: int):
@@ -108,13 +114,14 @@ def term_counts(texts: DataFrame, folder: str, least: int = LEAST_DOCUMENTS) ->
         df.write.parquet(f"{folder}/{name}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
-    counted = stored(texts.select("lang", "source", "text").mapInArrow(count_chunks(least), COUNTED), "chunks")
+    counted = texts.select("lang", "source", "text").mapInArrow(count_chunks(least), COUNTED)
+    counted = stored(counted.where("chunk <> ''"), "chunks")
     # documents are listed up to ``least``, so these sums reach it exactly if the true numbers do
-    chunks = counted.groupBy("lang", "chunk").agg(F.sum(F.size("docs")).alias("docs"))
+    chunks = counted.select("lang", "chunk", "listed").repartition("chunk").groupBy("chunk", "lang").agg(F.sum("listed").alias("docs"))
     chunks = chunks.groupBy("chunk").agg(F.collect_list(F.struct("lang", "docs")).alias("langs"))
-    terms = F.regexp_extract_all(F.translate("chunk", UPPER, UPPER.lower()), F.lit(TERM), F.lit(0))
+    chunks = chunks.withColumn("terms", F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0)))
     times = F.transform(F.array_distinct("terms"), lambda t: F.struct(t.alias("term"), F.size(F.filter("terms", lambda u: u == t)).alias("times")))
-    terms = chunks.withColumn("terms", terms).select("chunk", "langs", F.explode(times).alias("t")).select("chunk", F.inline("langs"), "t.*")
+    terms = chunks.select("chunk", "langs", F.explode(times).alias("t")).select("chunk", F.inline("langs"), "t.*")
     of_term = Window.partitionBy("lang", "term")
     terms = terms.withColumn("most", F.sum("docs").over(of_term)).withColumn("sure", F.max("docs").over(of_term) >= least)
     terms = stored(terms.where(F.col("most") >= least).select("lang", "chunk", "term", "times", "sure"), "terms_of_chunks")
@@ -122,6 +129,7 @@ def term_counts(texts: DataFrame, folder: str, least: int = LEAST_DOCUMENTS) ->
     # a document may hold several chunks with one term
     unsure = found.where("not sure").select("lang", "term", F.explode("docs").alias("doc")).distinct()
     rare = unsure.groupBy("lang", "term").agg(F.count(F.lit(1)).alias("docs")).where(F.col("docs") < least)
+    found = found.select("lang", "term", "times", F.inline("uses"))
     used = found.groupBy("lang", "source", "term").agg(F.sum(F.col("n") * F.col("times")).alias("n"))
     return stored(used.join(rare, ["lang", "term"], "left_anti"), "terms")
 
