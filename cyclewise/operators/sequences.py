@@ -108,7 +108,7 @@ def training_windows(current: DataFrame, length: int = SEQUENCE_LENGTH, max_rul:
 
 # Rows per engine chunk in training input: small enough that a long engine
 # spreads over many training tasks, large enough that the halo stays cheap.
-TRAINING_CHUNK_ROWS = 1024
+TRAINING_CHUNK_ROWS = 256
 
 
 def training_rows(current: DataFrame, length: int = SEQUENCE_LENGTH, max_rul: int = MAX_RUL,
@@ -117,8 +117,8 @@ def training_rows(current: DataFrame, length: int = SEQUENCE_LENGTH, max_rul: in
     """Chunked feature rows from which training windows can be cut in tasks.
 
     Same windows as ``training_windows`` without copying each reading into
-    ``length`` windows: a row that ends a window carries its ``label`` and
-    ``subset``; halo rows (``subset`` NULL) only give history. Grouped by
+    ``length`` windows: a row that ends a window carries its ``label``,
+    ``subset`` and position ``seq_index``; halo rows (``subset`` NULL) only give history. Grouped by
     ``(unit_number, window_chunk)`` and sorted by ``cycle_index``, a group
     holds every row its windows need.
     """
@@ -131,7 +131,7 @@ def training_rows(current: DataFrame, length: int = SEQUENCE_LENGTH, max_rul: in
     return rows.select(
         UNIT, L.CHUNK, L.INDEX, "features",
         F.when(ends, F.col("RUL").cast("float")).alias("label"),
-        F.when(ends, subset_column(seq_index, cut)).alias("subset"),
+        F.when(ends, subset_column(seq_index, cut)).alias("subset"), F.when(ends, seq_index).alias("seq_index"),
     )
 
 
