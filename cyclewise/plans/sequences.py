@@ -16,6 +16,7 @@ from cyclewise.operators.features import FEATURE_LAG, MAX_RUL, feature_rows
 from cyclewise.operators.metrics import error_summary
 from cyclewise.operators.risk import classify_risk, with_risk_score
 from cyclewise.operators.ordering import rank_desc_then_key
+from cyclewise.operators.rescoring import known_windows
 from cyclewise.plans.readings import current, feature_names
 from cyclewise.session import checkpoint, new_run_dir
 from cyclewise.sources import model_store, tables
@@ -165,3 +166,37 @@ def evaluate_model_on_test(spark: SparkSession, folder: str, model_version: str
     graded.groupBy("risk_label").count().write.mode("overwrite").parquet(f"{target}/risk_counts")
     errors = scored.select((F.col("predicted_rul") - F.col("label")).alias("error"))
     return error_summary(errors).select(F.lit(model.version).alias("model_version"), "n", "mse", "mae", "rmse")
+
+
+def rescore_predictions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Score every stored prediction again with its own model, from the readings that had arrived when it was made.
+
+    rescored_rul is NULL where fewer than a full window was known, a value in
+    it is missing, or the model is not registered. Models are loaded one at a time.
+    """
+    target = target or new_run_dir(spark, "rescored")
+    stored = tables.predictions(spark, folder)
+    columns = [c for c in stored.columns if c != "prediction_id"]
+    # a prediction sent again keeps its id
+    stored = stored.groupBy("prediction_id").agg(F.max(F.struct(*columns)).alias("p")).select("prediction_id", "p.*")
+    names = feature_names(spark, folder)
+    windows = known_windows(stored, tables.readings(spark, folder), target, names=names)
+    windows.join(stored.select("prediction_id", "model_version"), "prediction_id").write.mode("overwrite").partitionBy(
+        "model_version").parquet(f"{target}/windows")
+    windows = spark.read.parquet(f"{target}/windows").withColumn("model_version", F.col("model_version").cast("string"))
+    scored = []
+    for row in tables.registry(spark, folder).select("model_version").distinct().orderBy("model_version").collect():
+        model = load_model(spark, folder, row["model_version"])
+        own = windows.where((F.col("model_version") == model.version) & (F.col("n_steps") == sq.SEQUENCE_LENGTH))
+        order = [names.index(n) for n in model.config["feature_names"] or names]
+        if order != list(range(len(names))):
+            own = own.withColumn("window", F.transform("window", lambda v: F.array(*[v[i] for i in order])))
+        md.predict(own, model, "window", keep=["prediction_id"], output="rescored_rul").write.mode("overwrite").parquet(
+            f"{target}/scores/model={len(scored)}")
+        scored.append(model.version)
+    scores = spark.read.parquet(f"{target}/scores") if scored else spark.createDataFrame([], "prediction_id long, rescored_rul double")
+    return (
+        stored.join(windows.select("prediction_id", "last_cycle", "n_steps"), "prediction_id")
+        .join(scores.select("prediction_id", "rescored_rul"), "prediction_id", "left")
+        .select("prediction_id", UNIT, "model_version", "last_cycle", "n_steps", "predicted_rul", "rescored_rul")
+    )
