@@ -45,8 +45,13 @@ def fleet_snapshot(preds: DataFrame) -> DataFrame:
 
 
 def rul_whole(rul: Column) -> Column:
-    """Predicted RUL rounded half to even, as a whole number (-0 prints as 0)."""
-    return F.bround(rul, 0).cast("long")
+    """Predicted RUL rounded half to even, as a whole number (-0 prints as 0); NULL if it is infinite."""
+    return F.bround(rul, 0).try_cast("long")
+
+
+def told(rul: Column) -> Column:
+    """A whole RUL as text."""
+    return F.coalesce(rul.cast("string"), F.lit("unknown"))
 
 
 def fleet_kpis(snapshot: DataFrame) -> DataFrame:
@@ -142,14 +147,10 @@ def rul_histogram(snapshot: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
 # Texts ---------------------------------------------------------------------
 
 EXPLANATIONS = {
-    "critical": "Engine %d is at critical risk with about %d cycles of useful life left. "
-    "Stop it and service it immediately to avoid an in-service failure.",
-    "high": "Engine %d is at high risk with about %d cycles left. "
-    "Plan its maintenance within the next 24 to 48 hours.",
-    "medium": "Engine %d shows moderate wear with about %d cycles left. "
-    "Service it at the next planned maintenance stop.",
-    "normal": "Engine %d is operating normally with about %d cycles left. "
-    "Keep it running and continue routine monitoring.",
+    "critical": "Engine %d may fail soon: cycles left %s. Take it out of service and repair it now.",
+    "high": "Engine %d wears out fast: cycles left %s. Book a workshop slot for the coming two days.",
+    "medium": "Engine %d has visible wear: cycles left %s. Inspect it when it next comes in.",
+    "normal": "No concern about engine %d: cycles left %s. The usual checks are enough.",
 }
 
 REPORT_RECOMMENDATION = (
@@ -171,7 +172,7 @@ def explain_alerts(snapshot: DataFrame) -> DataFrame:
     staged = snapshot.select("engine_id", template.alias("template"), whole.alias("rul_whole"))
     text = F.lit(None).cast("string")
     for name, fmt in EXPLANATIONS.items():
-        text = F.when(F.col("template") == name, F.format_string(fmt, "engine_id", "rul_whole")).otherwise(text)
+        text = F.when(F.col("template") == name, F.format_string(fmt, "engine_id", told(F.col("rul_whole")))).otherwise(text)
     return staged.withColumn("explanation", text)
 
 
@@ -180,7 +181,7 @@ def alert_digest(snapshot: DataFrame) -> DataFrame:
     whole = rul_whole(F.col("predicted_rul")).alias("rul_whole")
     staged = snapshot.select("engine_id", whole, "risk_label", "action_label")
     line = F.format_string(
-        "Engine %d: RUL %d cycles, risk %s, action %s", "engine_id", "rul_whole", "risk_label", "action_label"
+        "Engine %d: RUL %s cycles, risk %s, action %s", "engine_id", told(F.col("rul_whole")), "risk_label", "action_label"
     )
     return staged.withColumn("line", line)
 
@@ -216,13 +217,13 @@ def daily_report(snapshot: DataFrame) -> DataFrame:
     engines = snapshot.where(label.isin("CRITICAL", "HIGH")).select(
         F.lower(label).alias("section"), "engine_id", rul_whole(F.col("predicted_rul")).alias("value")
     )
-    numbered = with_position(engines, "engine_id", by=["section"], name="position")
+    numbered = with_position(engines, "engine_id", by="section", name="position")
     detail = numbered.select(
         "section",
         F.col("position").cast("int").alias("position"),
         "engine_id",
         "value",
-        F.format_string("Engine %d (%s): about %d cycles left", "engine_id", F.upper("section"), "value").alias("line"),
+        F.format_string("Engine %d (%s): about %s cycles left", "engine_id", F.upper("section"), told(F.col("value"))).alias("line"),
     )
     advice = spark.createDataFrame(
         [("recommendation", 1, None, None, REPORT_RECOMMENDATION)],

@@ -129,7 +129,3 @@ def chunk_units(
 def chunk_window() -> Window:
     """The window spec over a chunked engine, in cycle order."""
     return Window.partitionBy(UNIT, CHUNK).orderBy(INDEX)
-
-
-def drop_layout(df: DataFrame) -> DataFrame:
-    return df.drop(BUCKET, INDEX, CHUNK, HALO, "unit_rows", "unit_first_cycle", "unit_last_cycle")

@@ -1,10 +1,8 @@
-"""Positions and running sums over a sorted key without a single-task window.
+"""Positions and running sums over a whole table, without a window that holds all of it in one task.
 
-A window with no partition key sorts the whole table in one task. Both
-helpers here cut the key range into buckets of a fixed width: per-bucket
-totals form a small table whose running sum gives each bucket's offset, and
-rows are numbered within their own bucket. Every bucket holds at most
-``width`` distinct keys, so no task sees more than that.
+Rows are cut into ranges of the wanted order and sorted within them; what lies
+before a range is known from one small total per range. No task holds more
+than its range, whatever the keys are.
 """
 
 from __future__ import annotations
@@ -14,80 +12,53 @@ from pyspark.sql import functions as F
 
 from cyclewise.session import checkpoint
 
-KEY_BUCKET = 1 << 16
 #: Bits of ``monotonically_increasing_id`` that number the rows of a partition.
 ROW_BITS = 33
 
 
-def numbered(df: DataFrame, *order: Column, name: str = "position") -> DataFrame:
-    """Add each row's 1-based position in the order of the columns ``order``.
+def _in_ranges(df: DataFrame, order: tuple, weight: Column) -> DataFrame:
+    """Add _range, _place (0 for the first row of a range) and _before, the weight of all ranges before.
 
-    Rows are cut into ranges of that order and sorted within them; a row's
-    position is its place in its range plus the sizes of the ranges before.
-    No task holds more than its range, whatever the values are. ``order``
-    should tell rows apart: rows that it finds equal share a range and come in
-    no set order. ``df`` and its sorted form are written to the checkpoint
-    folder, as the ranges are drawn from a sample and must not change later.
+    ``df`` and its sorted form are written to the checkpoint folder, as ranges
+    are drawn from a sample and must not change later.
     """
     rows = checkpoint(df).repartitionByRange(*order).sortWithinPartitions(*order)
     placed = checkpoint(rows).withColumn("_at", F.monotonically_increasing_id())
     placed = placed.select(*df.columns, F.shiftright("_at", ROW_BITS).alias("_range"),
                            F.col("_at").bitwiseAND(F.lit((1 << ROW_BITS) - 1)).alias("_place"))
     before, offsets = 0, []
-    for r in placed.groupBy("_range").count().orderBy("_range").collect():  # one row per partition
+    for r in placed.groupBy("_range").agg(F.sum(weight).alias("total")).orderBy("_range").collect():  # one row per partition
         offsets.append((r["_range"], before))
-        before += r["count"]
+        before += r["total"] or 0
     ranges = df.sparkSession.createDataFrame(offsets, "_range long, _before long")
-    return placed.join(F.broadcast(ranges), "_range").select(
-        *df.columns, (F.col("_before") + F.col("_place") + 1).alias(name))
+    return placed.join(F.broadcast(ranges), "_range")
+
 
+def numbered(df: DataFrame, *order: Column | str, name: str = "position") -> DataFrame:
+    """Add each row's 1-based position in the order of the columns ``order``.
 
-def _bucket(key: str, width: int) -> Column:
-    return F.floor(F.col(key) / F.lit(width)).cast("long")
+    ``order`` should tell rows apart: rows that it finds equal share a range
+    and come in no set order.
+    """
+    return _in_ranges(df, order, F.lit(1)).select(*df.columns, (F.col("_before") + F.col("_place") + 1).alias(name))
 
 
-def with_position(df: DataFrame, key: str, by=(), name: str = "position", width: int = KEY_BUCKET) -> DataFrame:
-    """Add the 1-based position of each row by ascending unique integer ``key`` within ``by``."""
-    by = list(by)
-    keyed = df.withColumn("_kb", _bucket(key, width))
-    counts = keyed.groupBy(*by, "_kb").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*by).orderBy("_kb").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*by, "_kb", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    within = Window.partitionBy(*by, "_kb").orderBy(key)
-    return (
-        keyed.join(offsets, [*by, "_kb"])
-        .withColumn(name, (F.col("_off") + F.row_number().over(within)).cast("long"))
-        .drop("_kb", "_off")
-    )
+def with_position(df: DataFrame, key: str, by: str, name: str = "position") -> DataFrame:
+    """Add the 1-based position of each row by ascending unique ``key`` within its value of ``by``."""
+    rows = checkpoint(numbered(df, by, key, name=name))
+    firsts = rows.groupBy(by).agg(F.min(name).alias("_first"))
+    joined = rows.alias("r").join(firsts.alias("f"), F.col(f"r.{by}").eqNullSafe(F.col(f"f.{by}")))
+    return joined.select(*[f"r.{c}" for c in df.columns], (F.col(name) - F.col("_first") + 1).alias(name))
 
 
-def with_running_offset(df: DataFrame, key: str, weight: str, name: str, width: int = KEY_BUCKET) -> DataFrame:
+def with_running_offset(df: DataFrame, key: str, weight: str, name: str) -> DataFrame:
     """Add the sum of ``weight`` over all rows with a smaller unique ``key``."""
-    keyed = df.withColumn("_kb", _bucket(key, width))
-    totals = keyed.groupBy("_kb").agg(F.sum(weight).alias("_w"))
-    before = Window.orderBy("_kb").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_kb", F.coalesce(F.sum("_w").over(before), F.lit(0)).alias("_off"))
-    within = Window.partitionBy("_kb").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        keyed.join(offsets, "_kb")
-        .withColumn(name, (F.col("_off") + F.coalesce(F.sum(weight).over(within), F.lit(0))).cast("long"))
-        .drop("_kb", "_off")
-    )
+    within = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    total = F.col("_before") + F.coalesce(F.sum(weight).over(within), F.lit(0))
+    return _in_ranges(df, (key,), F.col(weight)).select(*df.columns, total.cast("long").alias(name))
 
 
 def rank_desc_then_key(df: DataFrame, score: str, key: str, name: str = "rank") -> DataFrame:
-    """1-based rank by ``score`` descending, then unique ``key`` ascending.
-
-    ``score`` takes few distinct values (a label rank), so the rows above a
-    score are counted on the small per-score table.
-    """
-    per_score = df.groupBy(score).agg(F.count(F.lit(1)).alias("_ns"))
-    above = Window.orderBy(F.col(score).desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    higher = per_score.select(score, F.coalesce(F.sum("_ns").over(above), F.lit(0)).alias("_higher"))
-    ranked = with_position(df, key, by=[score], name="_pos")
-    return (
-        ranked.join(F.broadcast(higher), ranked[score].eqNullSafe(higher[score]))
-        .drop(higher[score])
-        .withColumn(name, (F.col("_higher") + F.col("_pos")).cast("int"))
-        .drop("_higher", "_pos")
-    )
+    """1-based rank by ``score`` descending, then unique ``key`` ascending."""
+    ranked = numbered(df, F.col(score).desc_nulls_last(), F.col(key), name=name)
+    return ranked.withColumn(name, F.col(name).cast("int"))

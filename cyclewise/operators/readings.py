@@ -170,7 +170,3 @@ def unit_lifetimes(current: DataFrame) -> DataFrame:
 def distinct_units(raw: DataFrame) -> DataFrame:
     """Engine ids present in the readings, ascending."""
     return raw.select(UNIT).distinct().orderBy(UNIT)
-
-
-def unit_window() -> Window:
-    return Window.partitionBy(UNIT).orderBy(CYCLE)

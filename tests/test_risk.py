@@ -111,3 +111,16 @@ def test_worklist_top_k_and_filters(spark):
     assert [r["engine_id"] for r in top] == [3, 6, 2]
     assert fl.filter_by_risk(snap, []).count() == 0
     assert [r["engine_id"] for r in fl.risk_worklist(snap, levels=["LOW"]).collect()] == [1]
+
+
+def test_reports_tell_of_infinite_predictions(spark):
+    """One broken prediction must not stop the report on the others."""
+    rows = [(1, float("inf"), 5, "LOW", "a"), (2, 2.5, 5, "CRITICAL", "b"), (3, float("-inf"), 5, "CRITICAL", "b")]
+    snapshot = spark.createDataFrame(rows, "engine_id long, predicted_rul double, current_cycle int, risk_label string, action_label string")
+    alerts = {r.engine_id: r for r in fl.explain_alerts(snapshot).collect()}
+    assert [alerts[i].rul_whole for i in (1, 2, 3)] == [None, 2, None]
+    assert "unknown" in alerts[1].explanation and "left 2." in alerts[2].explanation
+    assert {r.line for r in fl.alert_digest(snapshot).collect() if r.rul_whole is None} == {
+        "Engine 1: RUL unknown cycles, risk LOW, action a", "Engine 3: RUL unknown cycles, risk CRITICAL, action b"}
+    report = fl.daily_report(snapshot).where("section = 'critical'").orderBy("position").collect()
+    assert [(r.position, r.engine_id, r.value) for r in report] == [(1, 2, 2), (2, 3, None)]
