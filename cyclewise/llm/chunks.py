@@ -36,8 +36,12 @@ class ChunkedTexts(dict):
         self.encode, self.most = encode, most
         self.line_end = encode("\n")
         self.unspaced = lru_cache(1 << 18)(encode)  # marks after a word, and words that begin a line
+        self.marks = {mark: encode(mark) for mark in MARKS}
 
     def __missing__(self, chunk: str) -> bytes:
+        mark = self.marks.get(chunk[-1:])
+        if mark and chunk[-2:-1].isalpha() and (word := self.get(chunk[:-1])):  # most are a known word and one mark
+            return word + mark
         if not chunk or chunk[0].isspace() or chunk[-1].isspace():
             raise _Irregular
         lines = chunk.split("\n")

@@ -20,12 +20,14 @@ from cyclewise.llm.batches import bounded, with_columns
 UNKNOWN = "und"
 #: A text is accepted if its language is more likely right than wrong.
 LEAST = 0.5
-#: About so many documents per language are drawn for training.
+#: About so many documents per language are drawn for training, and fewer if there are many languages:
 PER_LANGUAGE = 400
-#: Languages that are learned at most, those with the most documents.
-LANGUAGES = 200
-#: Longer ones, in characters, are not drawn; with the above this bounds what the driver holds.
-LONGEST = 50_000
+#: about so many in all, which every language gets an equal part of.
+SAMPLE = 8000
+#: Characters read of each while training; of a longer one, those in its middle. With the above, this bounds what the driver holds.
+EXCERPT = 20_000
+#: Most languages whose numbers of documents are sent to all tasks.
+BROADCAST = 100_000
 ASCII_LETTER = re.compile(rb"[A-Za-z]")
 FIELDS = [
     T.StructField("lang_pred", T.StringType()),
@@ -55,15 +57,19 @@ def train(df: DataFrame, key: str = "doc_id", text: str = "text", language: str
     """Fit the model to a sample of the rows that have a text and a language.
 
     Rows are drawn by a hash of key and text, with a chance that gives every
-    language about ``PER_LANGUAGE`` of them. Without such rows the model
-    knows no language and rejects every text.
+    language about ``PER_LANGUAGE`` of them, or its part of ``SAMPLE`` if that
+    is less. Without such rows the model knows no language and rejects every
+    text.
     """
-    usable = df.where(F.col(language).isNotNull() & F.length(text).between(1, LONGEST))
-    labelled = usable.select(F.col(language).alias("lang"), F.col(text).alias("text"), F.xxhash64(key, text).alias("draw"))
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES)
+    usable = df.where(F.col(language).isNotNull() & (F.length(text) > 0))
+    middle = F.substring(F.col(text), F.greatest(F.lit(1), F.floor((F.length(text) - EXCERPT) / 2)).cast("int"), F.lit(EXCERPT))
+    labelled = usable.select(F.col(language).alias("lang"), middle.alias("text"), F.xxhash64(key, text).alias("draw"))
+    counts = labelled.groupBy("lang").count()
+    known = counts.count()
+    each = max(1, min(PER_LANGUAGE, SAMPLE // max(1, known)))
     chance = F.pmod("draw", F.lit(1 << 30)) / F.lit(float(1 << 30))
-    drawn = labelled.join(F.broadcast(counts), "lang").where(chance < F.lit(PER_LANGUAGE) / F.col("count"))
-    drawn = bounded(drawn.select("draw", "lang", "text"), 2 * PER_LANGUAGE * LANGUAGES)
+    drawn = labelled.join(F.broadcast(counts) if known <= BROADCAST else counts, "lang").where(chance < F.lit(each) / F.col("count"))
+    drawn = bounded(drawn.select("draw", "lang", "text"), 2 * SAMPLE)
     rows = sorted((r["draw"], r["lang"], r["text"]) for r in drawn.toLocalIterator())
     rows = [(lang, t.encode().lower()) for _, lang, t in rows if has_letter(t.encode())]
     rows += [(lang, hashed.middle_line(t)) for lang, t in rows]
@@ -71,7 +77,8 @@ def train(df: DataFrame, key: str = "doc_id", text: str = "text", language: str
     if not languages:
         return LanguageModel([], None)
     targets = np.array([[lang == x for x in languages] for lang, _ in rows], np.float32)
-    return LanguageModel(languages, hashed.fit([t for _, t in rows], targets))
+    size = min(64, max(8, len(languages) // 4))
+    return LanguageModel(languages, hashed.fit([t for _, t in rows], targets, size))
 
 
 def with_language(df: DataFrame, model: LanguageModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:

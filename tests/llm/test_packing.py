@@ -83,6 +83,19 @@ def test_odd_rows_keep_one_of_each_text(spark, small, odd_docs):
     assert "no id here" in kept and len(kept) == len(set(kept))
 
 
+def test_pipeline_stages_return_document_columns_as_they_were(spark, small):
+    """Columns named like those that the operators add."""
+    import corpus_pipeline
+
+    named = {"kept": F.lit("yes"), "Score": F.lit(7), "masked_text": F.lit("m"), "lang_pred": F.lit(1.5), "component_id": F.lit("c")}
+    docs = load(spark, small, "documents").withColumns(named).persist()
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, small)
+        assert out.schema.simpleString() == docs.schema.simpleString()
+        same = [c for c in docs.columns if name != "personal_data" or c not in ("text", "n_chars")]
+        assert out.count() > 0 and out.select(same).exceptAll(docs.select(same)).isEmpty()
+
+
 def test_pipeline_keeps_clean_documents_once(spark, small, odd_docs, no_docs):
     import corpus_pipeline
 

@@ -92,7 +92,7 @@ def test_samples_are_bounded_without_ids(spark, monkeypatch, module):
     monkeypatch.setattr(language, "PER_LANGUAGE", 50)
     fitted = []
     fit = module.hashed.fit
-    monkeypatch.setattr(module.hashed, "fit", lambda texts, targets: fitted.append(len(texts)) or fit(texts, targets))
+    monkeypatch.setattr(module.hashed, "fit", lambda texts, *rest: fitted.append(len(texts)) or fit(texts, *rest))
     texts = [f"number {i} of many plain sentences" for i in range(2000)] + ["the same sentence again"] * 500
     module.train(spark.createDataFrame([(None, t, "en") for t in texts], "doc_id long, text string, lang string"))
     assert 2 * 20 <= fitted[0] <= 2 * 100  # each text and one line of it
@@ -112,6 +112,20 @@ def test_languages_of_held_out_documents(spark, medium):
     assert all(0 <= r["score"] <= 1 for r in out)
 
 
+def test_many_languages_share_the_sample(spark, monkeypatch):
+    """Each of 300 made-up languages has its own letters; one has only very long texts."""
+    rng = random.Random(8)
+    letters = [chr(c) for c in range(0x4E00, 0x4E00 + 900)]
+    words = lambda i: "".join(rng.choices([*letters[3 * i : 3 * i + 3], " "], k=rng.randint(20, 60)))
+    rows = [(i * 100 + j, words(i) * (2000 if i == 7 else 1), f"l{i}") for i in range(300) for j in range(40 if i else 3000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(8)
+    fitted, fit = [], language.hashed.fit
+    monkeypatch.setattr(language.hashed, "fit", lambda texts, *rest: fitted.extend(texts) or fit(texts, *rest))
+    model = language.train(df)
+    assert model.languages == sorted({f"l{i}" for i in range(300)})
+    assert len(fitted) <= 2 * language.SAMPLE and max(map(len, fitted)) <= 4 * language.EXCERPT
+
+
 def test_odd_rows(odd_docs, no_docs):
     n = odd_docs.count()
     rows = {r["doc_id"]: r for r in language.languages(odd_docs).collect()}
