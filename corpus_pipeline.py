@@ -16,16 +16,29 @@ from cyclewise.session import new_run_dir
 from cyclewise.sources.tables import load
 
 
+#: Set before document columns while an operator adds its own, which may have the same names.
+OWN = "document "
+
+
+def _apart(docs: DataFrame) -> DataFrame:
+    return docs.toDF(*[OWN + c for c in docs.columns])
+
+
+def _documents(df: DataFrame, docs: DataFrame) -> DataFrame:
+    """Only the columns of ``docs``, under their names and as they were."""
+    return df.select([F.col(f"`{OWN}{c}`").alias(c) for c in docs.columns])
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    scored = quality.with_quality(docs, quality.train(docs))
-    return scored.where("kept").select(docs.columns)
+    scored = quality.with_quality(_apart(docs), quality.train(docs), OWN + "text")
+    return _documents(scored.where("kept"), docs)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of no known language; the given language of the others stays."""
-    found = language.with_language(docs, language.train(docs))
-    return found.where("accepted").select(docs.columns)
+    found = language.with_language(_apart(docs), language.train(docs), OWN + "text")
+    return _documents(found.where("accepted"), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +59,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by their kind and count the characters anew."""
-    masked = personal_data.masked(docs)
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    masked = _documents(personal_data.masked(_apart(docs), OWN + "text"), docs)
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
