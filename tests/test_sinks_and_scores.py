@@ -106,7 +106,7 @@ def test_jobs_search_and_fit_in_full_by_default(spark, small, scratch, monkeypat
 
     epochs = []
 
-    def evaluator(train, val, budget, length):
+    def evaluator(train, val, budget, scores):
         epochs.append(budget.epochs)
         return lambda population: [p["dropout"] for p in population]
 
@@ -116,7 +116,7 @@ def test_jobs_search_and_fit_in_full_by_default(spark, small, scratch, monkeypat
     def fit(train, val, cfg):
         raise Fitted(cfg.epochs)
 
-    monkeypatch.setattr(training, "training_input", lambda *a: nullcontext((None, None)))
+    monkeypatch.setattr(training, "training_input", lambda *a, **k: nullcontext((None, None)))
     monkeypatch.setattr(training.tn, "CandidateEvaluator", evaluator)
     monkeypatch.setattr(training, "fit", fit)
     assert training.evaluate_candidates(spark, small, target=f"{scratch}/a").count() == 10
