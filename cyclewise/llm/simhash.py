@@ -5,17 +5,16 @@ A fingerprint holds one bit per position that is set in over half of the
 fingerprints differ in at most ``distance`` bits; groups are the connected
 components of these links.
 
-The index has one table per half of the fingerprint. Each holds every
-distinct fingerprint at all values within one bit of that half, the other
-half unchanged. Two fingerprints within two bits of each other meet at a
-value in between, and at most 65 distinct ones can meet at one value. So a
-dense group of near copies costs each member the same 65 entries, and no
-entry list, task or join grows with the group.
+The index has one table per half of the fingerprint, keyed by its value
+there. Fingerprints within the distance are within half of it in one of the
+halves, so each looks up the few values around its own and compares what it
+finds in full. Large groups of near copies crowd a few values; these are
+searched by the whole fingerprint, at a cost that doesn't grow with the group.
 """
 
 from __future__ import annotations
 
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import xxhash
@@ -30,6 +29,10 @@ from cyclewise.session import new_run_dir
 SEED = 42
 WIDTH = 64
 SEGMENTS = 2
+#: Beyond it, crowded places would need too many entries per fingerprint.
+MOST_DISTANCE = 3
+#: Fingerprints that may share a segment's value before they are searched as a dense group.
+CROWD = 32
 LOWER = bytes(range(256)).lower()
 LANES = np.uint64(0x0101010101010101)
 SHIFTS = np.arange(8, dtype=np.uint64)
@@ -67,32 +70,72 @@ def with_fingerprints(df: DataFrame, words: int = 3, text: str = "text", keep: l
     return with_columns(df, start, [T.StructField("fingerprint", T.LongType())], text, keep, as_bytes=True)
 
 
-def links(prints: DataFrame, distance: int = 2) -> DataFrame:
+def masks(bits: range, most: int) -> list[int]:
+    """All patterns of at most ``most`` set bits out of ``bits``, as signed longs."""
+    found = (sum(1 << bit for bit in chosen) for n in range(most + 1) for chosen in combinations(bits, n))
+    return [m - (1 << WIDTH) if m >> (WIDTH - 1) else m for m in found]
+
+
+def radii(distance: int) -> list[int]:
+    """How many bits to search around in each segment to find all within ``distance`` bits.
+
+    If every segment differed by more than its radius, the whole would differ
+    by more than ``distance``. Segments with a radius below zero need no search.
+    """
+    each, rest = divmod(distance, SEGMENTS)
+    return [each if segment <= rest else each - 1 for segment in range(SEGMENTS)]
+
+
+def links(prints: DataFrame, distance: int = 2, crowd: int = CROWD) -> DataFrame:
     """Columns a and b: links that connect all distinct values of ``prints.fingerprint`` within ``distance`` bits.
 
-    Those that meet at an index value are linked to the lowest of them, which
-    connects them as all their pairs would.
+    Each segment has a table of the fingerprints by their value there. Every
+    fingerprint asks it for all values near its own, and what it finds is
+    compared in full. Values that more than ``crowd`` fingerprints share are
+    left to ``crowded_links``.
     """
-    if not 0 <= distance <= 2:
-        raise ValueError("the index finds fingerprints within 2 bits")
+    if not 0 <= distance <= MOST_DISTANCE:
+        raise ValueError(f"the tables find fingerprints within {MOST_DISTANCE} bits")
     value = F.col("fingerprint")
     if distance == 0:
         return prints.select(value.alias("a"), value.alias("b")).limit(0)
     size = WIDTH // SEGMENTS
-    ball = [
-        value.bitwiseXOR(F.lit(1 << bit if bit < 63 else -(1 << 63)))
-        for segment in range(SEGMENTS)
-        for bit in range(segment * size, (segment + 1) * size)
-    ]
-    # each fingerprint becomes 65 rows, so they are spread before rather than after
+    own, near = [], []
+    for segment, radius in enumerate(radii(distance)):
+        if radius >= 0:
+            part = F.shiftrightunsigned(value, segment * size).bitwiseAND(F.lit((1 << size) - 1))
+            own.append(F.struct(F.lit(segment).alias("segment"), part.alias("at")))
+            near += [F.struct(F.lit(segment).alias("segment"), part.bitwiseXOR(F.lit(m)).alias("at")) for m in masks(range(size), radius)]
+    table = prints.select(value, F.inline(F.array(*own)))
+    crowded = table.groupBy("segment", "at").count().where(F.col("count") > crowd).select("segment", "at")
+    asked = _spread(prints).select(value.alias("a"), F.inline(F.array(*near)))
+    found = asked.join(table.join(crowded, ["segment", "at"], "left_anti"), ["segment", "at"]).select("a", value.alias("b"))
+    found = found.where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance))
+    # two fingerprints that no table shows to each other are both in crowded places
+    return found.union(crowded_links(table.join(crowded, ["segment", "at"], "left_semi").select(value).distinct(), distance))
+
+
+def _spread(prints: DataFrame) -> DataFrame:
+    """Fingerprints over all tasks, as each is about to become many rows."""
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = prints.select("fingerprint").repartition(tasks, "fingerprint")
-    index = spread.select(value, F.explode(F.array(value, *ball)).alias("at"))
-    met = index.groupBy("at").agg(F.collect_list("fingerprint").alias("found")).where(F.size("found") > 1)
-    # one bit apart: one of the two is the value itself
-    first = F.array_min("found") if distance == 2 else F.when(F.array_contains("found", F.col("at")), F.col("at"))
-    pairs = met.select(first.alias("a"), F.explode("found").alias("b"))
-    return pairs.where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance))
+    return prints.select("fingerprint").repartition(tasks, F.xxhash64("fingerprint"))
+
+
+def crowded_links(prints: DataFrame, distance: int) -> DataFrame:
+    """As ``links``, for dense groups: the entries of a fingerprint don't grow with its group.
+
+    Two fingerprints within the distance meet at a value half way between
+    them. Few can be that near to one value, and all that meet there are
+    linked to the lowest of the nearer ones, which connects them as all their
+    pairs would.
+    """
+    half = distance // 2
+    value = F.col("fingerprint")
+    ball = F.lit(masks(range(WIDTH), distance - half))
+    index = _spread(prints).select(value, F.explode(ball).alias("mask"))
+    index = index.select(value, value.bitwiseXOR(F.col("mask")).alias("at"), (F.bit_count("mask") <= half).alias("nearer"))
+    met = index.groupBy("at").agg(F.min(F.when(F.col("nearer"), value)).alias("a"), F.collect_list(value).alias("found"))
+    return met.where(F.size("found") > 1).select("a", F.explode("found").alias("b")).where("a <> b")
 
 
 def near_duplicates(df: DataFrame, words: int = 3, distance: int = 2, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -104,11 +147,12 @@ def near_duplicates(df: DataFrame, words: int = 3, distance: int = 2, key: str =
     dropped.
     """
     spark = df.sparkSession
-    path = f"{new_run_dir(spark, 'simhash')}/fingerprints"
-    with_fingerprints(df, words, text, keep=[key]).write.parquet(path)
-    marked = spark.read.parquet(path)
+    folder = new_run_dir(spark, "simhash")
+    with_fingerprints(df, words, text, keep=[key]).write.parquet(f"{folder}/fingerprints")
+    marked = spark.read.parquet(f"{folder}/fingerprints")
     # exact copies are reduced to one row per task before they meet
-    groups = marked.groupBy("fingerprint").agg(F.min(key).alias("first"))
+    marked.groupBy("fingerprint").agg(F.min(key).alias("first")).write.parquet(f"{folder}/distinct")
+    groups = spark.read.parquet(f"{folder}/distinct")
     roots = components(spark, links(groups, distance)).withColumnRenamed("node", "fingerprint")
     placed = groups.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     names = placed.groupBy("root").agg(F.min("first").alias("component_id"))

@@ -61,9 +61,9 @@ def test_links_connect_all_within_the_distance(spark):
     signed = lambda v: v - (1 << 64) if v >> 63 else v
     prints = {signed(v): v for v in values}
     frame = spark.createDataFrame([(s,) for s in prints], "fingerprint long")
-    for distance in (0, 1, 2):
+    for distance, crowd in [(0, 32), (1, 32), (1, 2), (2, 1000), (2, 8), (2, 0), (3, 1000), (3, 8)]:
         expected = groups_of(prints, distance)
-        rows = components(spark, simhash.links(frame, distance)).collect()
+        rows = components(spark, simhash.links(frame, distance, crowd)).collect()
         roots = {r["node"]: r["root"] for r in rows}
         found = {}
         for v in prints:
@@ -74,6 +74,17 @@ def test_links_connect_all_within_the_distance(spark):
         assert sorted(map(sorted, found.values())) == sorted(map(sorted, wanted.values()))
 
 
+def test_links_join_only_values_within_the_distance(spark):
+    draw = random.Random(6)
+    values = {0}
+    for _ in range(150):
+        values.add(draw.choice(sorted(values)) ^ (1 << draw.randrange(63)))
+    frame = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    for crowd in (4, 1000):
+        rows = simhash.links(frame, 3, crowd).collect()
+        assert rows and all(1 <= (r["a"] ^ r["b"]).bit_count() <= 3 for r in rows)
+
+
 def test_odd_rows(odd_docs, no_docs):
     out = simhash.near_duplicates(odd_docs).collect()
     assert len(out) == odd_docs.count()
