@@ -41,6 +41,12 @@ def passes_luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def is_card(text: str) -> bool:
+    """Whether the digits of ``text`` can be a card number."""
+    digits = NOT_DIGIT.sub("", text)
+    return 14 <= len(digits) <= 19 and passes_luhn(digits)
+
+
 def emails(text: str) -> list[Span]:
     """From each @ back over the characters before it, so that no long word is read twice."""
     out, floor, at = [], 0, text.find("@")
@@ -63,7 +69,7 @@ def patterns(text: str) -> list[Span]:
         if all(len(d := p.lstrip("0")) <= 3 and int(d or 0) <= 255 for p in m[0].split(".")):
             out.append(("ip", *m.span()))
     for m in CARD.finditer(text):
-        if len(m[0]) >= 14 and 14 <= len(d := NOT_DIGIT.sub("", m[0])) <= 19 and passes_luhn(d):
+        if len(m[0]) >= 14 and is_card(m[0]):
             out.append(("card", *m.span()))
     if "+" in text:
         for m in PHONE.finditer(text):
@@ -144,7 +150,8 @@ def learned(texts: list[str], model: LinearChain) -> list[list[Span]]:
             before = label
         for kind, a, b in spans:
             b -= len(texts[i][a:b]) - len(texts[i][a:b].rstrip(".,;:!?\"'"))
-            if ANCHOR.search(texts[i], a, b):
+            # shapes can't tell a card from another long number, its check digit can
+            if ANCHOR.search(texts[i], a, b) and (kind != "card" or is_card(texts[i][a:b])):
                 out[i].append((kind, a, b))
     return out
 

@@ -74,6 +74,22 @@ def test_model_finds_other_ways_of_writing(model, text, found):
     assert base == [] and [(k, text[a:b]) for k, a, b in more] == found
 
 
+def test_numbers_that_only_look_like_cards_are_left_alone(model):
+    """Numbers of sixteen digits, drawn at random for the test, in sentences that suggest a card."""
+    draw = random.Random(8)
+    cards = right = 0
+    for _ in range(2000):
+        groups = ["".join(draw.choices(string.digits, k=4)) for _ in range(4)]
+        number = draw.choice(["", " ", "-", "."]).join(groups)
+        text = draw.choice(["card {} and more", "pay with {} today", "order {} was sent", "from {} to the end"]).format(number)
+        base, more = personal_data.find([text], model)[0]
+        found = [text[a:b] for kind, a, b in base + more if kind == "card"]
+        assert all(luhn(digits(f)) for f in found), text
+        cards += len(found)
+        right += number in found
+    assert cards > 100 and right >= 0.95 * cards
+
+
 def test_labels_are_learned(model):
     """Labelled sentences come back as they were labelled, apart from a few."""
     right = 0
