@@ -125,10 +125,10 @@ def load_model(spark: SparkSession, folder: str, model_version: str | None = Non
 
 
 def model_store_round_trip(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Save every registered model to a store, load it from there and return the tensors shared with the tasks."""
+    """Save every registered model to a store, check what it holds and return the stored tensors."""
     store = store or new_run_dir(spark, "model_store")
     model_store.save(tables.registry(spark, folder), tables.weights(spark, folder), store)
-    return model_store.shared_tensors(spark, store)
+    return model_store.checked_tensors(spark, store)
 
 
 def score_sequences(spark: SparkSession, folder: str, model_version: str | None = None, store: str | None = None) -> DataFrame:

@@ -9,6 +9,8 @@ a scheduled job drains its landing folder.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclewise.operators import fleet as fl
@@ -25,6 +27,12 @@ SNAPSHOT_SCHEMA = (
     "risk_label string, action_label string, risk_score int"
 )
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -56,6 +64,26 @@ def _run(writer, available_now: bool = True):
     return q
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession):
+    """Queries started within keep their state in RocksDB, in files with a bounded cache in memory.
+
+    A query takes the settings over when it starts; those of the session are
+    put back afterwards.
+    """
+    before = {name: spark.conf.get(name, None) for name in STATE_ON_DISK}
+    for name, value in STATE_ON_DISK.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def ingest_readings(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                     max_files: int | None = None, compact_every: int = 50, available_now: bool = True):
     """Stream landed readings into the curated table keyed by engine cycle."""
@@ -107,9 +135,11 @@ def score_request_stream(spark: SparkSession, source: str, sink: str, checkpoint
     each request gets one response; the file sink's log and the checkpoint
     make a restart add nothing twice. The model is broadcast once when the
     query starts. Request ids stay in state, since a request may be re-sent
-    or arrive late at any time.
+    or arrive late at any time; they are kept on disk, so memory does not grow
+    with the requests ever answered.
     """
     stream = _source(spark, source, tables.REQUESTS_SCHEMA, max_files).dropDuplicates(["request_id"])
     responses = rq.score_requests(stream, model).select(*rq.RESPONSE_COLUMNS)
     writer = responses.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-    return _run(writer.outputMode("append"), available_now)
+    with _state_on_disk(spark):
+        return _run(writer.outputMode("append"), available_now)

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from cyclewise.functions import lstm
@@ -74,6 +75,17 @@ def test_arrow_windows_with_missing_or_ragged_steps_get_no_prediction():
     assert not np.isnan(filled[1]) and not np.isnan(filled[5]) and np.isnan(filled[2])
 
 
+def test_broken_models_are_not_returned(spark, small, scratch):
+    registry, weights = (spark.read.parquet(f"{small}/{name}.parquet") for name in ("model_registry", "model_weights"))
+    cut = F.when(F.col("tensor_name") == "head.0.bias", F.slice("values", 1, 1)).otherwise(F.col("values"))
+    for i, broken in enumerate((weights.where("tensor_name <> 'head.3.bias'"), weights.withColumn("values", cut))):
+        model_store.save(registry, broken, f"{scratch}/broken-{i}")
+        with pytest.raises(ValueError, match="head"):
+            model_store.checked_tensors(spark, f"{scratch}/broken-{i}")
+    model_store.save(registry.limit(0), weights, f"{scratch}/none")
+    assert model_store.checked_tensors(spark, f"{scratch}/none").count() == 0
+
+
 def test_store_round_trip_is_exact_and_scores_alike(spark, small, scratch):
     loaded = sequence_jobs.model_store_round_trip(spark, small, store=f"{scratch}/store")
     original = spark.read.parquet(f"{small}/model_weights.parquet")

@@ -98,6 +98,9 @@ def test_request_stream_answers_each_request_once(spark, small, scratch):
     assert got.count() == got.select("request_id").distinct().count()
     batch = request_jobs.score_requests(spark, small).dropDuplicates(["request_id"])
     assert compare.compare(got.toPandas(), batch.toPandas()) is None
+    # ids are kept in files of the checkpoint, and the session's own settings are as before
+    assert [f for _, _, files in os.walk(f"{scratch}/ck/state") for f in files if f.endswith((".changelog", ".zip"))]
+    assert all(spark.conf.get(name, None) != value for name, value in jobs.STATE_ON_DISK.items() if "provider" in name)
 
 
 def test_no_rows_are_lost_between_merges_and_compactions(spark, scratch):
