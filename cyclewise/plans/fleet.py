@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cyclewise.operators import fleet as fl
 from cyclewise.operators import history as hs
+from cyclewise.operators import planning
 from cyclewise.operators import risk as rk
 from cyclewise.operators.metrics import regression_metrics as _regression_metrics
 from cyclewise.session import new_run_dir
@@ -133,3 +134,23 @@ def risk_label_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 def warning_lead_time(spark: SparkSession, folder: str) -> DataFrame:
     """How many cycles before an engine's failure its predictions warned."""
     return hs.warning_lead_time(tables.predictions(spark, folder), tables.readings(spark, folder))
+
+
+def rul_ranges(spark: SparkSession, folder: str, coverage: float = 0.9) -> DataFrame:
+    """How far each engine's predicted life can be trusted, by its model's past errors."""
+    preds, truth, readings = (load(spark, folder) for load in (tables.predictions, tables.truth, tables.readings))
+    return planning.rul_ranges(snapshot(spark, folder), planning.error_bounds(preds, truth, readings, coverage))
+
+
+def maintenance_schedule(spark: SparkSession, folder: str, capacity: int = 10, target: str | None = None) -> DataFrame:
+    """Write a service day for every engine to ``target``/schedule and return it.
+
+    ``target``/capacity tells how many engines a day would have to be served
+    to reach all of them in time.
+    """
+    target = target or new_run_dir(spark, "maintenance")
+    plan = planning.maintenance_schedule(snapshot(spark, folder), tables.readings(spark, folder), capacity)
+    plan.write.mode("overwrite").parquet(f"{target}/schedule")
+    plan = spark.read.parquet(f"{target}/schedule")
+    planning.least_capacity(plan).write.mode("overwrite").parquet(f"{target}/capacity")
+    return plan.select("engine_id", "days_left", "service_day", "in_time")
