@@ -12,6 +12,7 @@ from cyclewise.columns import READING_COLUMNS, SENSORS
 from cyclewise.operators import features as fe
 from cyclewise.operators import history as hs
 from cyclewise.operators import readings as rd
+from cyclewise.operators import regimes
 from cyclewise.session import new_run_dir
 from cyclewise.sources import sinks, tables
 
@@ -161,3 +162,8 @@ def write_processed_table(spark: SparkSession, folder: str, as_of: _dt.date | No
 def sensor_trend_report(spark: SparkSession, folder: str) -> DataFrame:
     """Which sensors of which engines changed their trend since the engine's first cycles."""
     return hs.sensor_trend_report(dedupe_readings(spark, folder))
+
+
+def normalize_by_regime(spark: SparkSession, folder: str) -> DataFrame:
+    """Current readings with their operating regime and sensors freed from its effect."""
+    return regimes.normalize_by_regime(rd.dedupe_readings(tables.readings(spark, folder)))
