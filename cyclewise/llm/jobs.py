@@ -46,9 +46,19 @@ def packed_sequences(docs: DataFrame) -> DataFrame:
     return packing.pack(docs, F.length("text"), F.xxhash64("text"), SEQUENCE)
 
 
+def packed_apart(docs: DataFrame) -> DataFrame:
+    """As ``packed_sequences``, with every group of near-identical documents as one duplicate cluster."""
+    path = f"{new_run_dir(docs.sparkSession, 'packing')}/groups"
+    row = F.struct("doc_id", "source", F.length("text").alias("total")).alias("row")
+    groups = simhash.near_duplicates(docs.select(row, "text"), key="row")
+    groups.select("row.*", F.xxhash64("component_id").alias("group")).write.parquet(path)
+    grouped = docs.sparkSession.read.parquet(path)
+    return packing.pack(grouped, F.col("total"), F.col("group"), SEQUENCE)
+
+
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which training sequence each document goes to, and where in it."""
-    return packed_sequences(load(spark, folder, "documents"))
+    return packed_apart(load(spark, folder, "documents"))
 
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,6 +57,24 @@ def test_documents_are_packed_whole(spark, medium, monkeypatch):
     check(docs, jobs.packed_sequences(docs), jobs.SEQUENCE)
 
 
+def test_near_copies_share_no_sequence(spark):
+    draw = random.Random(12)
+    words = [f"w{i}" for i in range(500)]
+    rows, group_of = [], {}
+    for group in range(6):
+        text = draw.choices(words, k=100)
+        for copy in range(5):
+            group_of[len(rows)] = group
+            rows.append((len(rows), f"source {group}-{copy}", " ".join(text) + " " * copy))
+    docs = spark.createDataFrame([*rows, (None, None, None), (99, "other", "")], "doc_id long, source string, text string")
+    bins = defaultdict(list)
+    for r in jobs.packed_apart(docs).collect():
+        if r["bin_id"]:
+            bins[r["bin_id"]].append(group_of[r["doc_id"]])
+    assert sum(map(len, bins.values())) == len(rows) and max(map(len, bins.values())) > 1
+    assert all(len(set(groups)) == len(groups) for groups in bins.values())
+
+
 def test_odd_rows(odd_docs, no_docs):
     docs = odd_docs.where("doc_id is not null").dropDuplicates(["doc_id"])
     check(docs, jobs.packed_sequences(docs), jobs.SEQUENCE)
