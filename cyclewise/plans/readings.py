@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from cyclewise.columns import READING_COLUMNS, SENSORS
 from cyclewise.operators import features as fe
 from cyclewise.operators import history as hs
+from cyclewise.operators import precedents
 from cyclewise.operators import readings as rd
 from cyclewise.operators import regimes
 from cyclewise.session import new_run_dir
@@ -167,3 +168,9 @@ def sensor_trend_report(spark: SparkSession, folder: str) -> DataFrame:
 def normalize_by_regime(spark: SparkSession, folder: str) -> DataFrame:
     """Current readings with their operating regime and sensors freed from its effect."""
     return regimes.normalize_by_regime(rd.dedupe_readings(tables.readings(spark, folder)))
+
+
+def nearest_failures(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For each running engine, the failed ones that once looked most like it, and how long those still ran."""
+    scored = regimes.normalize_by_regime(rd.dedupe_readings(tables.readings(spark, folder)), keep=("split",))
+    return precedents.nearest_failures(scored, k)
