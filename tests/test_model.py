@@ -1,6 +1,7 @@
 """The recurrent network: forward pass, gradients, store round trip, scoring."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -124,3 +125,19 @@ def test_test_evaluation_matches_scoring_materialised_windows(spark, small, scra
     assert got["n"] == want["n"] > 0
     for c in ("mse", "mae", "rmse"):
         assert math.isclose(got[c], want[c], rel_tol=1e-9)
+
+
+def test_scoring_a_large_batch_needs_little_memory():
+    """A few thousand windows are scored in a fraction of what their dense arrays would take, and as one by one."""
+    rows = 4000
+    steps = np.random.default_rng(1).normal(size=(rows, 30, 8)).astype(np.float32)
+    inner = pa.ListArray.from_arrays(pa.array(np.arange(0, steps.size + 1, 8, dtype=np.int32)), pa.array(steps.ravel()))
+    column = pa.ListArray.from_arrays(pa.array(np.arange(0, rows * 30 + 1, 30, dtype=np.int32)), inner)
+    weights = lstm.init_weights(8, 16, 2)
+    tracemalloc.start()
+    found = md.predict_batch(weights, column, 8)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * steps.size * 8
+    for at in (0, 255, 256, 3999):
+        assert found[at] == pytest.approx(lstm.forward(weights, steps[at:at + 1].astype(float))[0])
