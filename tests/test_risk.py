@@ -1,8 +1,10 @@
 """Fuzzy grading, crisp fallback and fleet reports on worked values."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cyclewise.functions import fuzzy
 from cyclewise.operators import fleet as fl
 from cyclewise.operators import risk as rk
 
@@ -124,3 +126,23 @@ def test_reports_tell_of_infinite_predictions(spark):
         "Engine 1: RUL unknown cycles, risk LOW, action a", "Engine 3: RUL unknown cycles, risk CRITICAL, action b"}
     report = fl.daily_report(snapshot).where("section = 'critical'").orderBy("position").collect()
     assert [(r.position, r.engine_id, r.value) for r in report] == [(1, 2, 2), (2, 3, None)]
+
+
+def test_scores_from_few_knots_equal_those_of_all_integers(spark):
+    draw = np.random.default_rng(2)
+    # all terms, some of them idle, and equal neighbours
+    rows = [tuple(map(float, v * (draw.random(4) < 0.7))) for v in draw.random((200, 4)).round(2)] + [(0.3, 0.3, 0.3, 0.3), (1.0, 1.0, 1.0, 1.0)]
+    rows = [r for r in rows if any(r)]
+    frame = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    for terms in (fuzzy.RISK_TERMS, fuzzy.ACTION_TERMS):
+        assert len(fuzzy.bends(terms, [F.col(c) for c in "abcd"])) < 25
+        found = frame.select(*"abcd", fuzzy.centroid(terms, [F.col(c) for c in "abcd"]).alias("score")).collect()
+        for *acts, score in found:
+            triangles = list(zip(terms.values(), acts))
+            clipped = [x for (a, b, c), h in triangles for x in (a + h * (b - a), c - h * (c - b))]
+            x = np.sort([*range(101), *clipped])
+            sides = lambda a, b, c: np.minimum(1.0 if a == b else (x - a) / (b - a), 1.0 if b == c else (c - x) / (c - b))
+            y = np.max([np.minimum(h, np.maximum(0, sides(*t))) for t, h in triangles], axis=0)
+            step, x1, x2, y1, y2 = np.diff(x), x[:-1], x[1:], y[:-1], y[1:]
+            moment = (step * (x1 * (2 * y1 + y2) + x2 * (y1 + 2 * y2)) / 6).sum()
+            assert score == pytest.approx(moment / (step * (y1 + y2) / 2).sum(), abs=1e-9)
