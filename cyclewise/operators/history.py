@@ -91,14 +91,11 @@ def risk_label_accuracy(preds: DataFrame, truth: DataFrame, readings: DataFrame,
 
     Predicted and true remaining life are graded alike, at the default uncertainty.
     """
+    usual = F.lit(None).cast("double").alias("uncertainty")
     counted = counted_predictions(preds, truth, readings, max_rul)
-
-    def graded(life: str) -> DataFrame:
-        rows = counted.select("prediction_id", "model_version", F.col(life).cast("double").alias("predicted_rul"))
-        return classify_risk(rows.withColumn("uncertainty", F.lit(None).cast("double")))
-
-    actual = graded("target").select("prediction_id", F.col("risk_label").alias("actual"))
-    both = graded("predicted_rul").select("prediction_id", "model_version", "risk_label").join(actual, "prediction_id")
+    lives = counted.select("model_version", "predicted_rul", F.col("target").cast("double"), usual)
+    actual = classify_risk(lives, "target").select("model_version", "predicted_rul", usual, F.col("risk_label").alias("actual"))
+    both = classify_risk(actual).select("model_version", "risk_label", "actual")
     hit = F.col("risk_label") == F.col("actual")
     sides = both.select("model_version", F.explode(F.array(
         F.struct("risk_label", F.lit(1).alias("predicted"), F.lit(0).alias("real"), hit.cast("int").alias("hit")),

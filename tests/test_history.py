@@ -57,6 +57,15 @@ def test_label_counts_add_up_to_the_metrics(spark, small):
     assert all(r["n_correct"] <= min(r["n_predicted"], r["n_actual"]) for r in out.collect())
 
 
+def test_labels_of_a_prediction_without_an_id_count(spark):
+    preds = spark.createDataFrame([(None, 1, 10, 5.0, "a"), (1, 1, 10, 300.0, "a")],
+                                  "prediction_id long, unit_number long, current_cycle int, predicted_rul double, model_version string")
+    truth = spark.createDataFrame([(1, 3)], "unit_number long, true_rul int")
+    cycles = spark.createDataFrame([(1, 12)], "unit_number long, time_cycles int")
+    out = {r["risk_label"]: tuple(r)[2:5] for r in hs.risk_label_accuracy(preds, truth, cycles).collect()}
+    assert out == {"CRITICAL": (1, 2, 1), "LOW": (1, 0, 0)}
+
+
 def test_trends_of_straight_lines(spark, small):
     schema = tables.READINGS_SCHEMA
     base = {f.name: None for f in schema.fields}
