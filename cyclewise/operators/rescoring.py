@@ -40,11 +40,11 @@ def _windows(asked: DataFrame, readings: DataFrame, block: int, length: int, nam
     back = Window.partitionBy("prediction_id").orderBy(F.desc(CYCLE))
     current = seen.withColumn("_version", F.row_number().over(version)).where("_version = 1").withColumn("_back", F.row_number().over(back))
     # the feature columns read a prediction as an engine of its own
-    rows = current.select(F.col("prediction_id").alias(UNIT), F.lit(0).alias(L.CHUNK), F.col(CYCLE).alias(L.INDEX), "_back", *MEASUREMENTS)
-    rows = rows.select(UNIT, L.INDEX, "_back", *MEASUREMENTS, *feature_columns()).select(UNIT, L.INDEX, "_back", features_vector(names))
-    step = F.when(F.col("_back") <= length, F.struct(L.INDEX, "features"))
+    rows = current.select(F.col("prediction_id").alias(UNIT), F.lit(0).alias(L.CHUNK), CYCLE, "_back", *MEASUREMENTS)
+    rows = rows.select(UNIT, CYCLE, "_back", *MEASUREMENTS, *feature_columns()).select(UNIT, CYCLE, "_back", features_vector(names))
+    step = F.when(F.col("_back") <= length, F.struct(CYCLE, "features"))
     return rows.groupBy(F.col(UNIT).alias("prediction_id")).agg(
-        F.max(L.INDEX).alias("last_cycle"), F.max("_back").alias("known"),
+        F.max(CYCLE).alias("last_cycle"), F.max("_back").alias("known"),
         F.transform(F.sort_array(F.collect_list(step)), lambda s: s["features"]).alias("window"))
 
 

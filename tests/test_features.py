@@ -103,6 +103,22 @@ def test_tiny_chunks_and_buckets_give_the_same_answer(spark, small, monkeypatch,
     assert compare.compare(got, want) is None
 
 
+def test_short_engines_are_shuffled_once_and_long_ones_keep_their_windows(spark, monkeypatch):
+    monkeypatch.setattr(layout, "BUCKET_CYCLES", 100)
+    monkeypatch.setattr(layout, "CHUNK_ROWS", 60)
+    cycles = {1: range(1, 41), 2: range(1, 251), 3: range(150, 190)}  # the first engine is short
+    raw = readings(spark, [(u, c, float(c * u % 17), c, 1000 * u + c) for u in cycles for c in cycles[u]])
+    for make in (sq.sliding_sequences, sq.next_step_sequences):
+        short = make(rd.current_readings(raw.where("unit_number = 1")), length=5)
+        assert short._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+        key = ["unit_number", "time_cycles"]
+        mixed = make(rd.current_readings(raw), length=5).select(*key, "sequence", "label").orderBy(*key).collect()
+        monkeypatch.setattr(layout, "MOST_LONG", 0)  # now all engines are cut alike
+        alike = make(rd.current_readings(raw), length=5).select(*key, "sequence", "label").orderBy(*key).collect()
+        monkeypatch.setattr(layout, "MOST_LONG", 1000)
+        assert mixed == alike and len(mixed) == sum(len(c) - (4 if make is sq.sliding_sequences else 5) for c in cycles.values())
+
+
 def test_a_reading_is_flagged_once_per_reason_and_repeat(spark):
     # made-up readings: (id, engine, cycle, second received, split, sensor value)
     rows = [
