@@ -180,10 +180,7 @@ def rescore_predictions(spark: SparkSession, folder: str, target: str | None = N
     # a prediction sent again keeps its id
     stored = stored.groupBy("prediction_id").agg(F.max(F.struct(*columns)).alias("p")).select("prediction_id", "p.*")
     names = feature_names(spark, folder)
-    windows = known_windows(stored, tables.readings(spark, folder), target, names=names)
-    windows.join(stored.select("prediction_id", "model_version"), "prediction_id").write.mode("overwrite").partitionBy(
-        "model_version").parquet(f"{target}/windows")
-    windows = spark.read.parquet(f"{target}/windows").withColumn("model_version", F.col("model_version").cast("string"))
+    windows = known_windows(stored, tables.readings(spark, folder), target, names=names, keep=("model_version",))
     scored = []
     for row in tables.registry(spark, folder).select("model_version").distinct().orderBy("model_version").collect():
         model = load_model(spark, folder, row["model_version"])

@@ -1,7 +1,9 @@
 """Predictions scored again from what was known when they were made."""
 
 import math
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,8 +27,13 @@ GROUP BY prediction_id
 
 
 @pytest.fixture(scope="module")
-def rescored(spark, small):
-    return {r.prediction_id: r for r in sequences.rescore_predictions(spark, small).collect()}
+def folder(tmp_path_factory):
+    return tmp_path_factory.mktemp("rescored")
+
+
+@pytest.fixture(scope="module")
+def rescored(spark, small, folder):
+    return {r.prediction_id: r for r in sequences.rescore_predictions(spark, small, str(folder)).collect()}
 
 
 def test_known_cycles_of_every_prediction(rescored, small):
@@ -34,6 +41,14 @@ def test_known_cycles_of_every_prediction(rescored, small):
     assert sorted((r.prediction_id, r.last_cycle, r.n_steps) for r in rescored.values()) == sorted(expected)
 
 
+def test_every_window_is_written_once(rescored, folder):
+    """A turn writes one window at most for each prediction that waits for it, and nothing copies them."""
+    files = list(folder.rglob("*.parquet"))
+    windows = sum(pq.read_metadata(f).num_rows for f in files if "window" in pq.read_schema(f).names)
+    waiting = sum(pq.read_metadata(f).num_rows for f in files if f.relative_to(folder).parts[0].startswith("waiting-"))
+    assert 0 < windows <= waiting
+
+
 def test_scores_equal_those_of_a_table_that_ended_then(spark, small, rescored):
     """Readings are cut off per prediction and scored by the usual jobs, each prediction as an engine."""
     stored = tables.predictions(spark, small).dropDuplicates(["prediction_id"])
