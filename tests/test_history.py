@@ -42,6 +42,20 @@ def test_stability_pairs_predictions_across_days(spark):
                       "mean_end_shift": None, "label_changes": 0, "label_recoveries": 0}
 
 
+def test_stability_grades_each_prediction_once(spark, monkeypatch):
+    graded, classify = spark.sparkContext.accumulator(0), hs.classify_risk
+
+    def seen(life):
+        graded.add(1)
+        return life
+
+    counted = F.udf(seen, "double").asNondeterministic()
+    monkeypatch.setattr(hs, "classify_risk", lambda preds: classify(preds.withColumn("predicted_rul", counted("predicted_rul"))))
+    rows = [(i, i % 3, i % 5, i, 10.0 * i) for i in range(1, 13)]
+    assert sum(r["n_predictions"] for r in hs.prediction_stability(predictions(spark, rows)).collect()) == 12
+    assert graded.value == 12
+
+
 def test_lead_time_of_first_and_lasting_alert(spark):
     rows = [(1, 1, 0, 10, 3.0), (2, 1, 1, 20, 190.0), (3, 1, 2, 30, 3.0), (4, 1, 3, 40, 3.0), (5, 1, 4, 99, 190.0), (6, 2, 0, 5, 3.0), (7, 2, 1, 6, 190.0)]
     ends = spark.createDataFrame([(1, "train", 50), (2, "train", 9), (3, "train", 7), (4, "test", 7)], "unit_number long, split string, time_cycles int")
